@@ -24,9 +24,24 @@ def read_landing(spark: SparkSession, path: str, table: Table | None = None) ->
     return reader.parquet(path)
 
 
+def watchable(spark: SparkSession, path: str) -> str:
+    """A path the file stream source can watch.
+
+    A folder is watched as it is.  A single file is watched through a glob
+    that matches only it (the source lists folders and globs, not files).
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        path = path.rstrip("/")
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def stream_landing(spark: SparkSession, path: str, table: Table, max_files_per_trigger: int | None = None) -> DataFrame:
     """New change files of one table, as a streaming DataFrame under the declared schema."""
     reader = spark.readStream.schema(table.landing_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(watchable(spark, path))
