@@ -61,7 +61,8 @@ def unparsable_times(logs: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_references(silver: dict[str, DataFrame]) -> DataFrame:
     """Per parent-child relation: child rows, child rows whose reference matches
-    no parent key (defaulted -1 included), and the distinct such values.
+    no parent key (defaulted -1 included; a null matches nothing), and the
+    distinct non-null such values.
 
     Children are first reduced to one row per referenced value with its row
     count, so a value shared by many children (a fleet policy) is one row in
@@ -78,7 +79,7 @@ def orphan_references(silver: dict[str, DataFrame]) -> DataFrame:
             parts.append(marked.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
                 F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count_if(orphan).cast("bigint").alias("orphan_keys"))
+                F.count_if(orphan & F.col("_ref").isNotNull()).cast("bigint").alias("orphan_keys"))
                 .select(F.lit(t.name).alias("child_table"), F.lit(col).alias("child_column"),
                         "child_rows", "orphan_rows", "orphan_keys"))
     return _union(parts)
