@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstream.functions.numbers import exact
+from claimstream.functions.numbers import exact, ratio_half_up
 from claimstream.functions.times import epoch_seconds
 from claimstream.operators.operations import recent
 
@@ -66,7 +66,7 @@ def fraud_alerts(signals: DataFrame, claims: DataFrame, policies: DataFrame, cus
     paid = F.col("_paid").isNotNull()
     minutes = (epoch_seconds(at) - epoch_seconds(F.col("last_signal_at"))).cast("decimal(20,0)") / F.lit(60)
     ratio = F.when(F.col("coverage_amount") != 0,
-                   F.round(exact("estimated_amount") / exact("coverage_amount"), 3).cast("double"))
+                   ratio_half_up(exact("estimated_amount"), exact("coverage_amount"), 3))
     severity = (F.when(paid, "CRITICO_PAGO").when(F.col("max_fraud_score") >= CRITICAL_SCORE, "CRITICO")
                 .when(F.col("max_fraud_score") >= ALERT_MIN_SCORE, "ALTO").otherwise("MEDIO"))
     return (df.select(
