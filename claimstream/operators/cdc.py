@@ -182,7 +182,7 @@ def apply_changes(
     if state is None:
         new_state = final
     else:
-        kept = state.select(*columns).join(newest.select(*keys), keys, "left_anti")
+        kept = state.select(*columns).join(newest.select(*keys), keys, "left_anti").select(*columns)
         new_state = kept.unionByName(final)
     return new_state, feed
 
@@ -197,3 +197,21 @@ def net_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def as_insert_feed(rows: DataFrame, version: int = 0) -> DataFrame:
     """A table's rows as ``insert`` changes, so feed readers see a first load."""
     return rows.withColumn(CHANGE_TYPE, F.lit(INSERT)).withColumn(COMMIT_VERSION, F.lit(version).cast("bigint"))
+
+
+def cdc_merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None,
+              reinsert: str = "ignore") -> DataFrame:
+    """The state after applying one batch of landing records as one commit."""
+    return _landing_merge(target, batch, keys, order_by, reinsert)[0]
+
+
+def change_feed(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None,
+                version: int = 0, reinsert: str = "ignore") -> DataFrame:
+    """The row changes that :func:`cdc_merge` of the same batch causes, tagged ``version``."""
+    return _landing_merge(target, batch, keys, order_by, reinsert, version)[1]
+
+
+def _landing_merge(target, batch, keys, order_by, reinsert, version=0):
+    columns = target.columns if target is not None else [c for c in batch.columns if c not in (CURRENT_TS, POS)]
+    order_by = landing_order() if order_by is None else order_by
+    return apply_changes(target, batch, keys, columns, F.col(OP_TYPE), F.lit(version), order_by, reinsert=reinsert)

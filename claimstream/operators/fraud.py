@@ -63,23 +63,36 @@ def fraud_alerts(signals: DataFrame, claims: DataFrame, policies: DataFrame, cus
     at = F.lit(as_of).cast("timestamp")
     alerts = signal_summary(recent(signals, "captured_at", as_of, lookback), min_score)
     df = with_payments(with_claim_context(alerts, claims, policies, customers), payments)
-    paid = F.col("_paid").isNotNull()
-    minutes = (epoch_seconds(at) - epoch_seconds(F.col("last_signal_at"))).cast("decimal(20,0)") / F.lit(60)
-    ratio = F.when(F.col("coverage_amount") != 0,
-                   ratio_half_up(exact("estimated_amount"), exact("coverage_amount"), 3))
-    severity = (F.when(paid, "CRITICO_PAGO").when(F.col("max_fraud_score") >= CRITICAL_SCORE, "CRITICO")
-                .when(F.col("max_fraud_score") >= ALERT_MIN_SCORE, "ALTO").otherwise("MEDIO"))
+    df = with_fraud_exposure(with_fraud_severity(df, min_score), as_of)
     return (df.select(
-        "claim_id", "max_fraud_score", "signal_count", "signals", "last_signal_at",
-        F.round(minutes, 1).cast("double").alias("minutes_since_signal"),
+        "claim_id", "max_fraud_score", "signal_count", "signals", "last_signal_at", "minutes_since_signal",
         "claim_type", "claim_status", "estimated_amount", "opened_at", "policy_id", "coverage_amount",
-        ratio.alias("coverage_ratio"), "customer_id", "customer_name", "state",
-        F.when(paid, "SIM").otherwise("NAO").alias("payment_issued"), "paid_amount",
-        severity.alias("severity"), at.alias("as_of"), paid.alias("_paid"))
+        "coverage_ratio", "customer_id", "customer_name", "state", "payment_issued", "paid_amount",
+        "severity", at.alias("as_of"), "_paid")
         .orderBy(F.col("_paid").desc(), F.col("max_fraud_score").desc(), F.col("last_signal_at").desc())
         .drop("_paid"))
 
 
+def with_fraud_severity(df: DataFrame, min_score: float = ALERT_MIN_SCORE) -> DataFrame:
+    """Paid flag ``SIM``/``NAO`` and severity: paid first, then by top score."""
+    paid = F.col("_paid").isNotNull()
+    severity = (F.when(paid, "CRITICO_PAGO").when(F.col("max_fraud_score") >= CRITICAL_SCORE, "CRITICO")
+                .when(F.col("max_fraud_score") >= min_score, "ALTO").otherwise("MEDIO"))
+    return (df.withColumn("payment_issued", F.when(paid, "SIM").otherwise("NAO"))
+            .withColumn("severity", severity))
+
+
+def with_fraud_exposure(df: DataFrame, as_of: str) -> DataFrame:
+    """Minutes since the last signal (whole seconds, one decimal) and the
+    estimate over the coverage (three decimals, null at zero coverage)."""
+    at = F.lit(as_of).cast("timestamp")
+    minutes = (epoch_seconds(at) - epoch_seconds(F.col("last_signal_at"))).cast("decimal(20,0)") / F.lit(60)
+    ratio = F.when(F.col("coverage_amount") != 0,
+                   ratio_half_up(exact("estimated_amount"), exact("coverage_amount"), 3))
+    return (df.withColumn("minutes_since_signal", F.round(minutes, 1).cast("double"))
+            .withColumn("coverage_ratio", ratio))
+
+
 def detect_fraud_signals(claims: DataFrame, policies: DataFrame, max_days: int = EARLY_CLAIM_DAYS,
                          min_ratio: float = NEAR_LIMIT_RATIO) -> DataFrame:
     """One row per claim and rule met, for claims whose policy exists.

@@ -76,6 +76,29 @@ def route(in_force: Column, fraud: Column, score: Column, score_scale: float = 1
             .otherwise("FAST_TRACK"))
 
 
+def with_policy_in_force(df: DataFrame) -> DataFrame:
+    return df.withColumn("policy_in_force", policy_in_force(F.col("policy_status"), F.col("opened_at"),
+                                                            F.col("start_date"), F.col("end_date")))
+
+
+def with_damage_ratio(df: DataFrame) -> DataFrame:
+    return df.withColumn("damage_ratio", damage_ratio(F.col("estimated_amount"), F.col("coverage_amount")))
+
+
+def with_triage_score(df: DataFrame, score_scale: float = 1.0) -> DataFrame:
+    return df.withColumn("triage_score", triage_score(F.col("damage_ratio"), F.col("risk_score"),
+                                                      F.col("fraud_score"), score_scale))
+
+
+def with_priority(df: DataFrame) -> DataFrame:
+    return df.withColumn("priority", priority(F.col("triage_score")))
+
+
+def with_route(df: DataFrame, score_scale: float = 1.0) -> DataFrame:
+    return df.withColumn("route", route(F.col("policy_in_force"), F.col("fraud_score"), F.col("triage_score"),
+                                        score_scale))
+
+
 def claim_triage(claims: DataFrame, policies: DataFrame, signals: DataFrame, as_of: str,
                  score_scale: float = 1.0) -> DataFrame:
     """One triaged row per claim with id > 0, of any status.
@@ -84,15 +107,10 @@ def claim_triage(claims: DataFrame, policies: DataFrame, signals: DataFrame, as_
     compared (1 keeps them as stored; 100 reads them as percentages).
     """
     df = with_fraud_score(with_policy(claims, policies), signals)
-    in_force = policy_in_force(F.col("policy_status"), F.col("opened_at"), F.col("start_date"), F.col("end_date"))
-    df = (df.withColumn("policy_in_force", in_force)
-          .withColumn("damage_ratio", damage_ratio(F.col("estimated_amount"), F.col("coverage_amount")))
-          .withColumn("triage_score", triage_score(F.col("damage_ratio"), F.col("risk_score"),
-                                                   F.col("fraud_score"), score_scale)))
+    df = with_route(with_priority(with_triage_score(with_damage_ratio(with_policy_in_force(df)), score_scale)),
+                    score_scale)
     return df.select(
         "claim_id", "policy_id", "opened_at", "claim_type", "channel", F.col("status").alias("claim_status"),
         "estimated_amount", "coverage_amount", "damage_ratio", "latitude", "longitude", "policy_status",
-        "policy_in_force", "risk_score", "fraud_score", "triage_score",
-        priority(F.col("triage_score")).alias("priority"),
-        route(F.col("policy_in_force"), F.col("fraud_score"), F.col("triage_score"), score_scale).alias("route"),
+        "policy_in_force", "risk_score", "fraud_score", "triage_score", "priority", "route",
         F.lit(as_of).cast("timestamp").alias("as_of"))

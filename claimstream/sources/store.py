@@ -107,3 +107,33 @@ class VersionedTable:
 
     def write_changes(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.changes_path(version))
+
+
+def read_table(spark: SparkSession, name_or_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A bronze or silver table: a catalog table by name, or the newest
+    complete version of a versioned folder."""
+    if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
+        return spark.table(name_or_path)
+    if schema is None:
+        versions = _numbered(spark, f"{name_or_path.rstrip('/')}/{STATE}", "version=")
+        if not versions:
+            raise FileNotFoundError(f"no complete version under {name_or_path}")
+        return spark.read.parquet(f"{name_or_path.rstrip('/')}/{STATE}/version={versions[-1]}")
+    return VersionedTable(spark, name_or_path, schema).read()
+
+
+def create_if_absent(df: DataFrame, target: str) -> bool:
+    """Write ``df`` as the first version of ``target`` (a versioned folder or,
+    without a '/', a catalog table) only if the target is missing; returns
+    True when it wrote."""
+    spark = df.sparkSession
+    if "/" not in target:
+        if spark.catalog.tableExists(target):
+            return False
+        df.write.mode("ignore").saveAsTable(target)
+        return True
+    table = VersionedTable(spark, target, df.schema)
+    if table.exists():
+        return False
+    table.write(df, 0)
+    return True

@@ -50,8 +50,7 @@ def stream_windows(claims: DataFrame, policies: DataFrame, delay: str = WATERMAR
     it; state of a window is evicted once the watermark passes its end.
     """
     df = catastrophe.window_inputs(claims, policies).withWatermark("opened_at", delay)
-    return (df.groupBy(F.window("opened_at", size, slide).alias("window"), "geo_cell")
-            .agg(*catastrophe.window_aggregates(df)))
+    return catastrophe.window_summary(df, size, slide)
 
 
 def log_schema() -> T.StructType:
