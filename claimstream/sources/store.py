@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers only pass folders they wrote in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

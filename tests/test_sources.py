@@ -62,12 +62,13 @@ def test_refresh_runs_without_new_data(spark, scratch):
     query = refresh_snapshot(spark, build, target, ckpt, every="1 second")
     try:
         deadline = time.time() + 60
-        while len(calls) < 3 and time.time() < deadline:
+        while len(calls) < 4 and time.time() < deadline:
             time.sleep(0.5)
-        # Let the third refresh finish publishing before stopping.
-        query.processAllAvailable()
     finally:
         query.stop()
-    assert len(calls) >= 3
-    rows = spark.read.parquet(target).collect()
+    assert len(calls) >= 4
+    # The fourth refresh starts only after the third is published.
+    rows = store.read_table(spark, target).collect()
     assert len(rows) == 1 and rows[0].n >= 3
+    versions = os.listdir(os.path.join(target, "state"))
+    assert len([v for v in versions if v.startswith("version=")]) <= 3
