@@ -20,7 +20,8 @@ Scale notes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,6 +122,25 @@ def apply_changes(
     All commits of a batch are applied in one pass: a window over each
     changed key's commits tracks which image is stored after each of them.
     """
+    new_state, feed, _ = _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, False)
+    return new_state, feed
+
+
+@contextmanager
+def persisted_changes(state: DataFrame | None, changes: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                      op: Column, commit: Column, order_by: Sequence[Column],
+                      codes: tuple[str, str, str] = ("I", "U", "D"),
+                      reinsert: str = "ignore") -> Iterator[tuple[DataFrame, DataFrame]]:
+    """:func:`apply_changes` with the windowed events cached while the block
+    runs, so writing both the new state and the feed computes them once."""
+    new_state, feed, events = _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, True)
+    try:
+        yield new_state, feed
+    finally:
+        events.unpersist()
+
+
+def _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, persist):
     if reinsert not in ("ignore", "replace"):
         raise ValueError("reinsert must be 'ignore' or 'replace'")
     ins, upd, dele = codes
@@ -172,6 +192,9 @@ def apply_changes(
                      F.array(change(UPDATE_PREIMAGE, "_prev"), change(UPDATE_POSTIMAGE, "_cur")))
                .otherwise(empty))
     events = events.select(*keys, "_v", "_k", "_cur", "_last", emitted.alias("_changes"))
+    if persist:
+        events = events.persist()
+    cached = events
 
     feed = (events.select("_v", F.explode("_changes").alias("_c"))
             .select(*[F.col(f"_c.img.{c}").alias(c) for c in columns],
@@ -184,7 +207,7 @@ def apply_changes(
     else:
         kept = state.select(*columns).join(newest.select(*keys), keys, "left_anti").select(*columns)
         new_state = kept.unionByName(final)
-    return new_state, feed
+    return new_state, feed, cached
 
 
 def net_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

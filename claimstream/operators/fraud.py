@@ -47,8 +47,14 @@ def with_claim_context(alerts: DataFrame, claims: DataFrame, policies: DataFrame
 
 
 def with_payments(df: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per payment of the claim; a claim without payment keeps one row."""
-    paid = payments.select("claim_id", "paid_amount", F.lit(True).alias("_paid"))
+    """One row per payment of the claim; a claim without payment keeps one row.
+
+    Payments are first semi-joined to the claims of ``df`` (a small alert
+    set, broadcast when its measured size allows), so the payments table is
+    filtered where it is read instead of being shuffled to meet the alerts.
+    """
+    paid = (payments.select("claim_id", "paid_amount", F.lit(True).alias("_paid"))
+            .join(df.select("claim_id"), "claim_id", "left_semi"))
     return df.join(paid, "claim_id", "left")
 
 

@@ -31,11 +31,11 @@ def merge_batch(target, table: Table, batch: DataFrame, version: int, commit: Co
             return
         state = target.read(target.latest(before=version))
         commit = F.lit(version) if commit is None else commit
-        new_state, feed = cdc.apply_changes(state, batch, [table.key], table.image_columns, F.col(OP_TYPE),
-                                            commit, cdc.landing_order(), reinsert=reinsert)
-        if not target.has_changes(version):
-            target.write_changes(feed, version)
-        target.write(new_state, version)
+        with cdc.persisted_changes(state, batch, [table.key], table.image_columns, F.col(OP_TYPE),
+                                    commit, cdc.landing_order(), reinsert=reinsert) as (new_state, feed):
+            if not target.has_changes(version):
+                target.write_changes(feed, version)
+            target.write(new_state, version)
     finally:
         batch.unpersist()
 

@@ -58,12 +58,12 @@ def apply_feed_batch(target, table: Table, batch: DataFrame, version: int,
             return
         changes = transform_changes(batch.where(F.col(cdc.CHANGE_TYPE) != cdc.UPDATE_PREIMAGE), table, clean)
         state = target.read(target.latest(before=version))
-        new_state, feed = cdc.apply_changes(
+        with cdc.persisted_changes(
             state, changes, [table.silver_key], silver_columns(table), F.col(cdc.CHANGE_TYPE),
-            F.col(cdc.COMMIT_VERSION), [F.col(BATCH)], codes=FEED_CODES, reinsert=reinsert)
-        if not target.has_changes(version):
-            target.write_changes(feed, version)
-        target.write(new_state, version)
+            F.col(cdc.COMMIT_VERSION), [F.col(BATCH)], codes=FEED_CODES, reinsert=reinsert) as (new_state, feed):
+            if not target.has_changes(version):
+                target.write_changes(feed, version)
+            target.write(new_state, version)
     finally:
         batch.unpersist()
 
