@@ -107,8 +107,11 @@ def stream_alerts(spark: SparkSession, claims: DataFrame, policies: DataFrame, l
     """Start the catastrophe detector.
 
     Changed windows are sent to the log at every batch (update mode), without
-    waiting for them to close.  ``policies`` is resolved when the query
-    starts; restart the query to pick up a newer policies table.
+    waiting for them to close.  ``policies`` should be a written table: it is
+    scanned by every micro-batch, and its files are resolved when the query
+    starts, so restart the query to pick up a newer version.  The window state
+    is split into the session's ``spark.sql.shuffle.partitions`` as set when
+    the checkpoint is created; size it for the state, not for the batch.
     """
     use_utc(spark)
     create_alert_log(spark, log_path)
