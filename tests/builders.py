@@ -1,4 +1,7 @@
-"""Small silver-shaped tables for hand-worked cases."""
+"""Small silver-shaped tables for hand-worked cases.
+
+Names, tax ids, addresses and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
