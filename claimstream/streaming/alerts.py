@@ -114,6 +114,10 @@ def stream_alerts(spark: SparkSession, claims: DataFrame, policies: DataFrame, l
     the checkpoint is created; size it for the state, not for the batch.
     """
     use_utc(spark)
+    # One stateful operator: filter late rows with the watermark of all
+    # earlier batches, not with the one of the batch before (the two differ
+    # when data batches run back to back).
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     create_alert_log(spark, log_path)
     windows = stream_windows(claims, policies, delay)
     writer = (windows.writeStream.outputMode("update").foreachBatch(append_alerts(spark, log_path))

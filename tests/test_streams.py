@@ -114,3 +114,46 @@ def test_change_feed_describes_every_batch(spark, sf0001):
     net = incremental.claims_net_changes(spark, sf0001)
     live = {r.id for r in net.where("_change_type <> 'delete'").collect()}
     assert live == {r.id for r in incremental.bronze_stream(spark, sf0001, "claims").collect()}
+
+
+def _instant(text):
+    import re
+
+    import pandas as pd
+    m = re.match(r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?$", text)
+    return pd.Timestamp(m.group(1)) + pd.Timedelta(microseconds=int((m.group(2) or "0").ljust(9, "0")[:6]))
+
+
+def _day_by_day(path, t):
+    """Brute force: apply each commit day's newest record per key in day order."""
+    import pandas as pd
+    log = pd.read_parquet(path)
+    log["_t"] = log.op_ts.map(_instant)
+    log["_day"] = (log._t.dt.normalize() - pd.Timestamp("2026-08-31")).dt.days
+    log = log.sort_values(["_t", "pos"])
+    state, feed = {}, []
+    for day, g in log.groupby("_day", sort=True):
+        for _, r in g.groupby(t.key).tail(1).iterrows():
+            k = r[t.key]
+            image = tuple(None if pd.isna(r[c]) else r[c] for c in t.image_columns)
+            if r.op_type == "U":
+                feed += [(k, day, "update_preimage"), (k, day, "update_postimage")] if k in state else [(k, day, "insert")]
+                state[k] = image
+            elif r.op_type == "I" and k not in state:
+                state[k] = image
+                feed.append((k, day, "insert"))
+            elif r.op_type == "D" and k in state:
+                del state[k]
+                feed.append((k, day, "delete"))
+    return state, sorted(feed)
+
+
+@pytest.mark.parametrize("name", ["claims", "customers", "claim_history"])
+def test_bronze_stream_equals_day_by_day_merge(spark, odd_dir, scratch, name):
+    t = table(name)
+    expected_state, expected_feed = _day_by_day(f"{odd_dir}/{t.landing}.parquet", t)
+    out = bronze_table(spark, incremental.run_bronze_stream(spark, odd_dir, name, scratch), t)
+    got = {r[t.key]: tuple(r[c] for c in t.image_columns) for r in out.read().collect()}
+    assert got == expected_state
+    feed = sorted((r[t.key], r._commit_version, r._change_type) for r in out.read_changes().collect())
+    assert feed == expected_feed
