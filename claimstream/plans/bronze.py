@@ -41,6 +41,19 @@ def as_of(spark: SparkSession, landing_dir: str, name: str, at: str) -> DataFram
     return cdc.state_as_of(landing_log(spark, landing_dir, name), [t.key], at).select(*t.image_columns)
 
 
+HISTORY_AT = "2026-11-15 00:00:00"
+
+
+def latest_claim_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The newest change record of every claim, deletes included: where each merge starts."""
+    return latest_events(spark, landing_dir, "claims")
+
+
+def claims_as_of(spark: SparkSession, landing_dir: str, at: str = HISTORY_AT) -> DataFrame:
+    """The bronze claims table as it stood at instant ``at``."""
+    return as_of(spark, landing_dir, "claims", at)
+
+
 def bronze_table(spark: SparkSession, path: str, t: Table) -> VersionedTable:
     return VersionedTable(spark, path, t.image_schema())
 
