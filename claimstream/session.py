@@ -33,3 +33,27 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below :func:`work_root` for one run."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+# Settings for large clusters.  Adaptive execution re-plans joins from measured
+# sizes (broadcasting only sides under the threshold) and splits skewed join
+# partitions, which the claims-to-policies joins need: one fleet policy can hold
+# a few percent of all claims.  Stateful streams keep their window state in
+# RocksDB, off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_conf(shuffle_partitions: int) -> dict[str, str]:
+    """Session settings for a large cluster, with the shuffle partition count
+    sized for the data (for example input bytes / 256 MB)."""
+    return {**CLUSTER_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
