@@ -46,15 +46,17 @@ def with_claim_context(alerts: DataFrame, claims: DataFrame, policies: DataFrame
     return alerts.join(c, "claim_id").join(p, "policy_id").join(u, "customer_id")
 
 
-def with_payments(df: DataFrame, payments: DataFrame) -> DataFrame:
+def with_payments(df: DataFrame, payments: DataFrame, claim_ids: DataFrame | None = None) -> DataFrame:
     """One row per payment of the claim; a claim without payment keeps one row.
 
-    Payments are first semi-joined to the claims of ``df`` (a small alert
-    set, broadcast when its measured size allows), so the payments table is
-    filtered where it is read instead of being shuffled to meet the alerts.
+    With ``claim_ids`` (a small key set, such as the alerted claims),
+    payments are first semi-joined to it, so the payments table is filtered
+    where it is read (the keys are broadcast when their measured size allows)
+    instead of being shuffled whole to meet the alerts.
     """
-    paid = (payments.select("claim_id", "paid_amount", F.lit(True).alias("_paid"))
-            .join(df.select("claim_id"), "claim_id", "left_semi"))
+    paid = payments.select("claim_id", "paid_amount", F.lit(True).alias("_paid"))
+    if claim_ids is not None:
+        paid = paid.join(claim_ids.select("claim_id"), "claim_id", "left_semi")
     return df.join(paid, "claim_id", "left")
 
 
@@ -68,7 +70,7 @@ def fraud_alerts(signals: DataFrame, claims: DataFrame, policies: DataFrame, cus
     """
     at = F.lit(as_of).cast("timestamp")
     alerts = signal_summary(recent(signals, "captured_at", as_of, lookback), min_score)
-    df = with_payments(with_claim_context(alerts, claims, policies, customers), payments)
+    df = with_payments(with_claim_context(alerts, claims, policies, customers), payments, alerts)
     df = with_fraud_exposure(with_fraud_severity(df, min_score), as_of)
     return (df.select(
         "claim_id", "max_fraud_score", "signal_count", "signals", "last_signal_at", "minutes_since_signal",
