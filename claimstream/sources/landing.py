@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from claimstream.catalog import Table
 
@@ -39,9 +42,18 @@ def watchable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stream_landing(spark: SparkSession, path: str, table: Table, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New change files of one table, as a streaming DataFrame under the declared schema."""
-    reader = spark.readStream.schema(table.landing_schema())
+def schema_from_json(text: str) -> T.StructType:
+    """A landing schema declared as Spark's JSON schema text."""
+    return T.StructType.fromJson(json.loads(text))
+
+
+def stream_landing(spark: SparkSession, path: str, table: Table, max_files_per_trigger: int | None = None,
+                   schema: T.StructType | str | None = None) -> DataFrame:
+    """New change files of one table, as a streaming DataFrame under a declared
+    schema: the table's own, or ``schema`` (a ``StructType`` or its JSON text)."""
+    if isinstance(schema, str):
+        schema = schema_from_json(schema)
+    reader = spark.readStream.schema(schema or table.landing_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(watchable(spark, path))
