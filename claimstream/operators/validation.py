@@ -59,30 +59,50 @@ def unparsable_times(logs: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def relations() -> list[tuple[str, str, str, str]]:
+    """Every ``(child table, child column, parent table, parent key)``."""
+    return [(t.name, col, parent, key) for t in TABLES.values() for col, parent, key in t.parents]
+
+
 def orphan_references(silver: dict[str, DataFrame]) -> DataFrame:
     """Per parent-child relation: child rows, child rows whose reference matches
     no parent key (defaulted -1 included; a null matches nothing), and the
-    distinct non-null such values.
-
-    Children are first reduced to one row per referenced value with its row
-    count, so a value shared by many children (a fleet policy) is one row in
-    the join against the parent keys.
+    distinct non-null such values.  Always one row per relation.
+
+    Each table is read once: it emits one tagged row per relation it takes
+    part in, as a child (its reference) or as a parent (its key).  A single
+    aggregate by relation and value then counts child rows and sees whether a
+    parent exists; it combines map-side, so a value shared by many children
+    (a fleet policy) is one row per task before the shuffle, and no table is
+    joined to another.
     """
+    rels = relations()
     parts = []
-    for t in TABLES.values():
-        child = silver[t.name]
-        for col, parent_name, parent_key in t.parents:
-            refs = child.groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-            parent_keys = silver[parent_name].select(F.col(parent_key).alias("_ref"), F.lit(True).alias("_found"))
-            marked = refs.join(parent_keys, "_ref", "left")
-            orphan = F.col("_found").isNull()
-            parts.append(marked.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
-                F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count_if(orphan & F.col("_ref").isNotNull()).cast("bigint").alias("orphan_keys"))
-                .select(F.lit(t.name).alias("child_table"), F.lit(col).alias("child_column"),
-                        "child_rows", "orphan_rows", "orphan_keys"))
-    return _union(parts)
+    for name, df in silver.items():
+        tagged = []
+        for i, (child, col, parent, key) in enumerate(rels):
+            if child == name:
+                tagged.append(F.struct(F.lit(i).alias("rel"), F.lit(True).alias("is_child"),
+                                       F.col(col).cast("bigint").alias("value")))
+            if parent == name:
+                tagged.append(F.struct(F.lit(i).alias("rel"), F.lit(False).alias("is_child"),
+                                       F.col(key).cast("bigint").alias("value")))
+        if tagged:
+            parts.append(df.select(F.explode(F.array(*tagged)).alias("_t")).select("_t.*"))
+    per_value = (_union(parts).groupBy("rel", "value")
+                 .agg(F.count_if("is_child").alias("n"), F.max(~F.col("is_child")).alias("found")))
+    orphan = ~F.col("found")
+    per_relation = per_value.groupBy("rel").agg(
+        F.sum("n").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan & (F.col("n") > 0) & F.col("value").isNotNull()).alias("orphan_keys"))
+    spark = parts[0].sparkSession
+    names = spark.createDataFrame([(i, child, col) for i, (child, col, _, _) in enumerate(rels)],
+                                  "rel int, child_table string, child_column string")
+    return (names.join(per_relation, "rel", "left")
+            .select("child_table", "child_column",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("child_rows", "orphan_rows", "orphan_keys")]))
 
 
 def capture_throughput(logs: dict[str, DataFrame], interval: str = CAPTURE_INTERVAL) -> DataFrame:
