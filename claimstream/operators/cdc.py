@@ -73,8 +73,17 @@ def cdc_snapshot(log: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
 
 def state_as_of(log: DataFrame, keys: Sequence[str], at: str | Column) -> DataFrame:
     """What the current-state table held at instant ``at``: the snapshot of the
-    records committed at or before it."""
-    at = F.lit(at).cast("timestamp") if isinstance(at, str) else at
+    records committed at or before it.
+
+    For a text instant, a plain text comparison on the commit time is added
+    first: landing timestamps sort as text in time order, and any record at or
+    before ``at`` compares at most ``at`` followed by '.999999999'.  That
+    predicate reaches the Parquet scan, so row groups committed later are
+    skipped; the exact instant comparison still decides.
+    """
+    if isinstance(at, str):
+        log = log.where(F.col(OP_TS) <= F.lit(at + ".999999999"))
+        at = F.lit(at).cast("timestamp")
     return cdc_snapshot(log.where(parse_timestamp(OP_TS) <= at), keys)
 
 

@@ -143,3 +143,18 @@ def test_feed_applied_to_old_state_gives_new_state(spark, events):
                                  F.col("_change_type"), F.col("_commit_version"), [F.lit(0)],
                                  codes=("insert", "update_postimage", "delete"))
     assert _state(again) == _state(new_state)
+
+
+def test_state_as_of_includes_the_instant_in_any_layout(spark):
+    from claimstream.catalog import CLAIMS
+    at = "2026-11-15 00:00:00"
+    stamps = [(1, "2026-11-15 00:00:00"), (2, "2026-11-15 00:00:00.000"), (3, "2026-11-15 00:00:00.000000000"),
+              (4, "2026-11-15 00:00:00.000001"), (5, "2026-11-14 23:59:59.999999999")]
+    schema = CLAIMS.landing_schema()
+    rows = []
+    for key, ts in stamps:
+        row = {f.name: None for f in schema.fields}
+        row.update(op_type="I", op_ts=ts, id=key, current_ts=ts, pos=f"{key:020d}")
+        rows.append(tuple(row[f.name] for f in schema.fields))
+    log = spark.createDataFrame(rows, schema)
+    assert sorted(r.id for r in cdc.state_as_of(log, ["id"], at).collect()) == [1, 2, 3, 5]

@@ -54,3 +54,8 @@ def test_time_filter_reaches_the_scan(spark, sf0001):
     df = bronze.landing_log(spark, sf0001, "claims").where("op_type = 'D'")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(op_type), EqualTo(op_type,D)]" in plan
+
+
+def test_point_in_time_filter_reaches_the_scan(spark, sf0001):
+    plan = _plan(bronze.claims_as_of(spark, sf0001, "2026-11-15 00:00:00"))
+    assert "LessThanOrEqual(op_ts,2026-11-15 00:00:00.999999999)" in plan
