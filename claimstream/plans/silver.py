@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimstream.catalog import Table, table as lookup
+from claimstream.catalog import CAPTURED_AT, Table, table as lookup
+from claimstream.functions.times import parse_timestamp
+from claimstream.operators import cdc
 from claimstream.operators.cleaning import standardize
 from claimstream.plans import bronze
 from claimstream.sources.store import VersionedTable
@@ -16,6 +19,25 @@ def full_load(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return standardize(bronze.full_load(spark, landing_dir, name), lookup(name))
 
 
+def recent_load(spark: SparkSession, landing_dir: str, name: str, since: str) -> DataFrame:
+    """Silver rows of the keys that can be captured at or after ``since``.
+
+    A key's current row has a capture time at or after ``since`` only if one
+    of its records does, so only those keys are folded; the caller still
+    filters the current rows on the exact capture time.  The keys come from a
+    text comparison that reaches the Parquet scan (landing timestamps sort as
+    text in time order) and the exact parsed comparison; they are a small set
+    for a short look-back, which Spark broadcasts when its measured size
+    allows.
+    """
+    t = lookup(name)
+    log = bronze.landing_log(spark, landing_dir, name)
+    recent_keys = (log.where((F.col(CAPTURED_AT) >= F.lit(since))
+                             & (parse_timestamp(CAPTURED_AT) >= F.lit(since).cast("timestamp")))
+                   .select(t.key))
+    return standardize(cdc.landing_snapshot(log.join(recent_keys, t.key, "left_semi"), t), t)
+
+
 def silver_schema(spark: SparkSession, t: Table) -> T.StructType:
     empty = spark.createDataFrame([], t.image_schema())
     return standardize(empty, t).schema

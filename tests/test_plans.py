@@ -59,3 +59,9 @@ def test_time_filter_reaches_the_scan(spark, sf0001):
 def test_point_in_time_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(bronze.claims_as_of(spark, sf0001, "2026-11-15 00:00:00"))
     assert "LessThanOrEqual(op_ts,2026-11-15 00:00:00.999999999)" in plan
+
+
+def test_recent_products_fold_only_recent_keys(spark, sf0001):
+    for job in (gold.claim_clusters, gold.fraud_alerts):
+        plan = _plan(job(spark, sf0001))
+        assert "GreaterThanOrEqual(captured_at,2026-12-31 23:30:00)" in plan
