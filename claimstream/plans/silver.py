@@ -38,6 +38,17 @@ def recent_load(spark: SparkSession, landing_dir: str, name: str, since: str) ->
     return standardize(cdc.landing_snapshot(log.join(recent_keys, t.key, "left_semi"), t), t)
 
 
+def keyed_load(spark: SparkSession, landing_dir: str, name: str, keys: DataFrame) -> DataFrame:
+    """Silver rows of the keys listed in ``keys`` (a column named like the
+    silver key).  All records of those keys are folded, so their rows equal
+    the full build's; the key set is meant to be small and is broadcast when
+    its measured size allows."""
+    t = lookup(name)
+    log = bronze.landing_log(spark, landing_dir, name)
+    wanted = keys.select(F.col(t.silver_key).alias(t.key))
+    return standardize(cdc.landing_snapshot(log.join(wanted, t.key, "left_semi"), t), t)
+
+
 def silver_schema(spark: SparkSession, t: Table) -> T.StructType:
     empty = spark.createDataFrame([], t.image_schema())
     return standardize(empty, t).schema
