@@ -78,7 +78,7 @@ def by_document(docs: np.ndarray, places: np.ndarray) -> pd.DataFrame:
     starts = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1]))) if len(docs) else []
     ends = np.append(starts[1:], len(docs)) if len(docs) else []
     return pd.DataFrame({"doc_id": docs[starts] if len(docs) else docs,
-                         "places": [places[a:b].astype(np.int32).tobytes() for a, b in zip(starts, ends)]})
+                         "places": [places[a:b].tobytes() for a, b in zip(starts, ends)]})
 
 
 def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only: bool = False,
