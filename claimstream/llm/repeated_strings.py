@@ -133,9 +133,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A byte of the UTF-8 text goes if it lies in a string of 50 bytes that also starts
     in a document with a smaller ``doc_id``, judged on the texts as given.
     ``n_spans`` counts the maximal runs removed.  A null text counts as empty.
-    ``doc_id`` must not be null; of rows that repeat one, none counts as earlier than another.
+    Rows without ``doc_id`` are left out; of rows that repeat one, none counts as earlier than another.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")  # both joins then share one shuffle
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
