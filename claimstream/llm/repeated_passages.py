@@ -44,10 +44,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A word goes if it lies in a run of ``length`` words that also starts in a
     document with a smaller ``doc_id``, judged on the texts as given.  Words are
     separated by ASCII white space, and kept ones joined by one blank.  Null or
-    empty texts have no words.  ``doc_id`` must not be null; of rows that repeat
-    one, none counts as earlier than another.
+    empty texts have no words.  Rows without ``doc_id`` are left out; of rows that
+    repeat one, none counts as earlier than another.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")  # both joins then share one shuffle
     block = (length + 1) // 2
 
     def blocks(text):
