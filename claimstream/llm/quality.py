@@ -79,7 +79,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
     random = np.random.default_rng(seed)
     size = STATISTICS + WORD_BINS
     # one column for the weights, the others for the factors
-    table = np.concatenate((np.zeros((size, 1)), random.normal(0, 0.05, (size, FACTORS))), axis=1)
+    table = np.concatenate((np.zeros((size, 1)), random.normal(0, 0.05 if rows else 0, (size, FACTORS))), axis=1)
     bias, step = np.zeros(1), 0
     moments = [np.zeros_like(table), np.zeros_like(table), np.zeros(1), np.zeros(1)]
     for _ in range(epochs if rows else 0):
