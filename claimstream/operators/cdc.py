@@ -46,6 +46,11 @@ def landing_order(df: DataFrame | None = None) -> list[Column]:
     return [parse_timestamp(OP_TS), F.col(POS)]
 
 
+def landing_second(at: Column) -> Column:
+    """An instant's whole second as landing text, in the session's time zone."""
+    return F.date_format(at, "yyyy-MM-dd HH:mm:ss")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """The newest record of every key, whatever its operation (deletes included).
@@ -75,15 +80,16 @@ def state_as_of(log: DataFrame, keys: Sequence[str], at: str | Column) -> DataFr
     """What the current-state table held at instant ``at``: the snapshot of the
     records committed at or before it.
 
-    For a text instant, a plain text comparison on the commit time is added
-    first: landing timestamps sort as text in time order, and any record at or
-    before ``at`` compares at most ``at`` followed by '.999999999'.  That
-    predicate reaches the Parquet scan, so row groups committed later are
-    skipped; the exact instant comparison still decides.
+    For a text instant, with or without fraction and offset, a text comparison
+    on the commit time is added first: landing timestamps sort as text in time
+    order, and any record at or before ``at`` compares at most the instant's
+    whole second followed by '.999999999'.  That predicate reaches the Parquet
+    scan, so row groups committed later are skipped; the exact instant
+    comparison still decides.
     """
     if isinstance(at, str):
-        log = log.where(F.col(OP_TS) <= F.lit(at + ".999999999"))
         at = F.lit(at).cast("timestamp")
+        log = log.where(F.col(OP_TS) <= F.concat(landing_second(at), F.lit(".999999999")))
     return cdc_snapshot(log.where(parse_timestamp(OP_TS) <= at), keys)
 
 

@@ -15,7 +15,7 @@ def _silver(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return operations.row_counts({n: _silver(spark, landing_dir, n) for n in TABLES})
+    return operations.row_counts({n: silver.full_load(spark, landing_dir, n, [t.silver_key]) for n, t in TABLES.items()})
 
 
 def _logs(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimstream.catalog import CAPTURED_AT, Table, table as lookup
+from claimstream.catalog import CAPTURED_AT, OP_TS, OP_TYPE, POS, Table, table as lookup
 from claimstream.functions.times import parse_timestamp
 from claimstream.operators import cdc
 from claimstream.operators.cleaning import standardize
@@ -14,15 +16,28 @@ from claimstream.plans import bronze
 from claimstream.sources.store import VersionedTable
 
 
-def full_load(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """Silver table built from the bronze first load of the same landing table."""
-    return standardize(bronze.full_load(spark, landing_dir, name), lookup(name))
+def _fold(log: DataFrame, t: Table, columns: Sequence[str] | None = None) -> DataFrame:
+    """Silver rows folded from a change log.  With ``columns`` (silver names) only these, the key and
+    what orders the records are read, sorted and shuffled."""
+    if columns is None:
+        return standardize(cdc.landing_snapshot(log, t), t)
+    landed = {c.silver_name: c.name for c in t.columns} | {t.silver_key: t.key, CAPTURED_AT: CAPTURED_AT}
+    read = dict.fromkeys([t.key, OP_TYPE, OP_TS, POS, *(landed[c] for c in columns)])
+    rows = cdc.cdc_snapshot(log.select(*read), [t.key])
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in t.image_schema() if f.name not in rows.columns}
+    return standardize(rows.withColumns(absent) if absent else rows, t).select(*columns)
+
+
+def full_load(spark: SparkSession, landing_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Silver table built from the landing table's change log; name the ``columns`` where not all are needed."""
+    return _fold(bronze.landing_log(spark, landing_dir, name), lookup(name), columns)
 
 
-def recent_load(spark: SparkSession, landing_dir: str, name: str, since: str) -> DataFrame:
-    """Silver rows of the keys that can be captured at or after ``since``.
+def recent_load(spark: SparkSession, landing_dir: str, name: str, as_of: str, lookback: str,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Silver rows of the keys that can be captured within ``lookback`` (such as ``30 minutes``) of ``as_of``.
 
-    A key's current row has a capture time at or after ``since`` only if one
+    A key's current row has a capture time in the look-back only if one
     of its records does, so only those keys are folded; the caller still
     filters the current rows on the exact capture time.  The keys come from a
     text comparison that reaches the Parquet scan (landing timestamps sort as
@@ -32,10 +47,11 @@ def recent_load(spark: SparkSession, landing_dir: str, name: str, since: str) ->
     """
     t = lookup(name)
     log = bronze.landing_log(spark, landing_dir, name)
-    recent_keys = (log.where((F.col(CAPTURED_AT) >= F.lit(since))
-                             & (parse_timestamp(CAPTURED_AT) >= F.lit(since).cast("timestamp")))
+    since = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {lookback}")
+    recent_keys = (log.where((F.col(CAPTURED_AT) >= cdc.landing_second(since))
+                             & (parse_timestamp(CAPTURED_AT) >= since))
                    .select(t.key))
-    return standardize(cdc.landing_snapshot(log.join(recent_keys, t.key, "left_semi"), t), t)
+    return _fold(log.join(recent_keys, t.key, "left_semi"), t, columns)
 
 
 def keyed_load(spark: SparkSession, landing_dir: str, name: str, keys: DataFrame) -> DataFrame:
@@ -59,7 +75,12 @@ def silver_table(spark: SparkSession, path: str, t: Table) -> VersionedTable:
 
 
 def write_full_load(spark: SparkSession, bronze_path: str, name: str, target: str) -> VersionedTable:
-    """Create the silver table from the newest bronze version only if it is missing."""
+    """Create the silver table from the newest bronze version only if it is missing.
+
+    The rows are also written as ``insert`` changes of version 0, so readers of
+    the silver change feed start from them.  A stream over the bronze feed may
+    follow: what it replays leads to the same rows.
+    """
     t = lookup(name)
     out = silver_table(spark, target, t)
     if not out.exists():
@@ -67,7 +88,10 @@ def write_full_load(spark: SparkSession, bronze_path: str, name: str, target: st
         version = source.latest()
         if version is None:
             raise FileNotFoundError(f"bronze table {bronze_path} has no version")
-        out.write(standardize(source.read(version), t), version)
+        rows = standardize(source.read(version), t)
+        if not out.has_changes(0):
+            out.write_changes(cdc.as_insert_feed(rows, 0), 0)
+        out.write(rows, 0)
     return out
 
 

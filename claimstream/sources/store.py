@@ -15,6 +15,8 @@ Layout below a table folder::
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,7 +47,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -59,6 +61,30 @@ def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions of a table folder."""
+    return numbered(spark, f"{path.rstrip('/')}/{STATE}", "version=")
+
+
+def version_for(spark: SparkSession, path: str, checkpoint: str, batch_id: int, taken: list[int]) -> int:
+    """The number under which a stream's micro-batch is written below ``path``.
+
+    A retried batch gets the number it had.  Any other, also of a stream with a new
+    checkpoint, gets the next free one, so it is never mistaken for an earlier batch.
+    Numbers are kept as empty folders, named for the stream's id, the batch and the number.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    fs, root = _fs(spark, f"{path.rstrip('/')}/_batches")
+    known = [s.getPath().getName().split(".") for s in fs.listStatus(root)] if fs.exists(root) else []
+    for owner, batch, number in known:
+        if (owner, int(batch)) == (stream, batch_id):
+            return int(number)
+    number = 1 + max([0, *taken, *(int(n) for _, _, n in known)])
+    _, entry = _fs(spark, f"{path.rstrip('/')}/_batches/{stream}.{batch_id}.{number}")
+    fs.mkdirs(entry)
+    return number
+
+
 class VersionedTable:
     """A current-state table with numbered versions and a change feed."""
 
@@ -75,7 +101,7 @@ class VersionedTable:
         return root if version is None else f"{root}/{BATCH}={version}"
 
     def versions(self) -> list[int]:
-        return _numbered(self.spark, f"{self.path}/{STATE}", "version=")
+        return versions(self.spark, self.path)
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -84,6 +110,10 @@ class VersionedTable:
         vs = [v for v in self.versions() if before is None or v < before]
         return vs[-1] if vs else None
 
+    def version_for(self, checkpoint: str, batch_id: int) -> int:
+        """The version that a stream's micro-batch writes."""
+        return version_for(self.spark, self.path, checkpoint, batch_id, self.versions())
+
     def has_version(self, version: int) -> bool:
         return is_complete(self.spark, self.state_path(version))
 
@@ -103,7 +133,7 @@ class VersionedTable:
 
     def read_changes(self) -> DataFrame:
         """The whole change feed, every complete batch."""
-        versions = _numbered(self.spark, self.changes_path(), f"{BATCH}=")
+        versions = numbered(self.spark, self.changes_path(), f"{BATCH}=")
         if not versions:
             raise FileNotFoundError(f"no change feed under {self.changes_path()}")
         return self.spark.read.parquet(*[self.changes_path(v) for v in versions])
@@ -121,7 +151,7 @@ def read_table(spark: SparkSession, name_or_path: str, schema: T.StructType | No
     if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
         return spark.table(name_or_path)
     if schema is None:
-        versions = _numbered(spark, f"{name_or_path.rstrip('/')}/{STATE}", "version=")
+        versions = numbered(spark, f"{name_or_path.rstrip('/')}/{STATE}", "version=")
         if not versions:
             raise FileNotFoundError(f"no complete version under {name_or_path}")
         return spark.read.parquet(f"{name_or_path.rstrip('/')}/{STATE}/version={versions[-1]}")

@@ -83,12 +83,13 @@ def current_alert_view(spark: SparkSession, log_path: str, view: str = CURRENT_A
     return df
 
 
-def append_alerts(spark: SparkSession, log_path: str) -> Callable[[DataFrame, int], None]:
+def append_alerts(spark: SparkSession, log_path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
     """Batch handler: keep flagged windows, stamp them with the processing time
-    and append them to the log as batch ``batch_id + 1``.  Empty batches are
-    skipped and a batch already logged is not written again."""
+    and append them to the log as its next batch.  Empty batches are skipped
+    and a retried batch is not written again."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = f"{log_path.rstrip('/')}/{BATCH}={batch_id + 1}"
+        number = store.version_for(spark, log_path, checkpoint, batch_id, store.numbered(spark, log_path, f"{BATCH}="))
+        target = f"{log_path.rstrip('/')}/{BATCH}={number}"
         if store.is_complete(spark, target):
             return
         flagged = (catastrophe.finish_windows(batch).where(F.col("is_catastrophe") == 1)
@@ -120,6 +121,6 @@ def stream_alerts(spark: SparkSession, claims: DataFrame, policies: DataFrame, l
     spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     create_alert_log(spark, log_path)
     windows = stream_windows(claims, policies, delay)
-    writer = (windows.writeStream.outputMode("update").foreachBatch(append_alerts(spark, log_path))
+    writer = (windows.writeStream.outputMode("update").foreachBatch(append_alerts(spark, log_path, checkpoint))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()

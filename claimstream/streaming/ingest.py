@@ -60,7 +60,7 @@ def ingest_changes(spark: SparkSession, landing: str | DataFrame, name: str, tar
     source = landing if isinstance(landing, DataFrame) else stream_landing(spark, landing, t, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(out, t, batch, batch_id + 1, commit, reinsert)
+        merge_batch(out, t, batch, out.version_for(checkpoint, batch_id), commit, reinsert)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -46,8 +46,8 @@ def apply_feed_batch(target, table: Table, batch: DataFrame, version: int,
                      clean: Callable[..., DataFrame] = standardize, reinsert: str = "ignore") -> None:
     """Apply one micro-batch of a bronze change feed to the silver table.
 
-    Pre-images are ignored; per key and commit version the remaining change
-    applies (insert if absent, post-image replaces, delete removes).  Retries
+    Pre-images are ignored; per key, feed batch and commit version the remaining
+    change applies (insert if absent, post-image replaces, delete removes).  Retries
     are idempotent as in the bronze merge.
     """
     if target.has_version(version):
@@ -58,11 +58,14 @@ def apply_feed_batch(target, table: Table, batch: DataFrame, version: int,
             return
         changes = transform_changes(batch.where(F.col(cdc.CHANGE_TYPE) != cdc.UPDATE_PREIMAGE), table, clean)
         state = target.read(target.latest(before=version))
+        # one commit can reach the feed in several batches, which apply one after the other
+        in_feed_order = F.shiftleft(F.col(BATCH).cast("bigint"), 32) + F.col(cdc.COMMIT_VERSION)
         with cdc.persisted_changes(
             state, changes, [table.silver_key], silver_columns(table), F.col(cdc.CHANGE_TYPE),
-            F.col(cdc.COMMIT_VERSION), [F.col(BATCH)], codes=FEED_CODES, reinsert=reinsert) as (new_state, feed):
+            in_feed_order, [F.col(BATCH)], codes=FEED_CODES, reinsert=reinsert) as (new_state, feed):
             if not target.has_changes(version):
-                target.write_changes(feed, version)
+                commit = F.col(cdc.COMMIT_VERSION).bitwiseAND(F.lit((1 << 32) - 1))
+                target.write_changes(feed.withColumn(cdc.COMMIT_VERSION, commit), version)
             target.write(new_state, version)
     finally:
         batch.unpersist()
@@ -85,7 +88,7 @@ def propagate_changes(spark: SparkSession, bronze_path: str, name: str, target:
     source = stream_changes(spark, f"{bronze_path.rstrip('/')}/changes", t, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_feed_batch(out, t, batch, batch_id + 1, clean, reinsert)
+        apply_feed_batch(out, t, batch, out.version_for(checkpoint, batch_id), clean, reinsert)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

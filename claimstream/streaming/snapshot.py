@@ -54,9 +54,13 @@ def refresh_snapshot(spark: SparkSession, build: Callable[[SparkSession, str], D
     def refresh(batch: DataFrame, batch_id: int) -> None:
         as_of = batch.sparkSession.sql("SELECT date_format(current_timestamp(), 'yyyy-MM-dd HH:mm:ss')").first()[0]
         versioned = jdbc is None and table_name is None
-        publish_snapshot(build(spark, as_of), target, jdbc, table_name, batch_id if versioned else None)
+        version = None
         if versioned:
-            written.append(batch_id)
+            taken = store.versions(spark, target)
+            version = store.version_for(spark, target, checkpoint, batch_id, taken)
+        publish_snapshot(build(spark, as_of), target, jdbc, table_name, version)
+        if versioned:
+            written.append(version)
             while len(written) > KEEP_VERSIONS:
                 store.remove(spark, f"{target.rstrip('/')}/{store.STATE}/version={written.pop(0)}")
 
