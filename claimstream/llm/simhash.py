@@ -21,7 +21,7 @@ from claimstream.llm import components, tables
 
 WORDS, DISTANCE = 4, 4
 #: Variants listed at once in a task; larger groups are halved by their next bit.
-VARIANTS_AT_ONCE = 2_000_000
+VARIANTS_AT_ONCE = 400_000
 
 
 def fingerprint(text: str | None, words: int = WORDS) -> int:
