@@ -190,6 +190,7 @@ def encoded(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token
     A null text counts as empty and gives no ids.  Other columns stay; one that
     is already named ``ids`` is replaced.
     """
+    tables.short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file, under 2 MB
 
     @F.pandas_udf("binary")
@@ -201,6 +202,7 @@ def encoded(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token
 
 def decoded(docs: DataFrame, ranks: bytes, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
     """``docs`` with the column ``data``: the UTF-8 bytes that the packed ids stand for."""
+    tables.short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")

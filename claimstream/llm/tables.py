@@ -16,3 +16,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and return it from there."""
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send fewer rows at once to Python workers than by default, as texts can be long.  This holds
+    for the session from now on: Spark reads the setting when a query runs."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
