@@ -28,7 +28,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 NEVER = np.iinfo(np.int64).max
 #: Cells of one matrix, the longest piece that is laid out in one, words that a worker
 #: remembers, and characters of the texts that it cuts at once.
-CELLS, LONGEST, REMEMBERED, CHARACTERS = 1 << 18, 256, 200_000, 2_000_000
+CELLS, LONGEST, REMEMBERED, CHARACTERS = 1 << 18, 256, 500_000, 2_000_000
 
 
 def _words(text: str) -> list[str]:
