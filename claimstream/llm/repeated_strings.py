@@ -90,9 +90,12 @@ def first_owners(keys: np.ndarray, strings: list[bytes], owners: np.ndarray) ->
     sizes = np.diff(np.append(0, np.cumsum([len(strings[i]) + 1 for i in order]))[np.append(text_starts, len(order))]) + 1
     result: list[np.ndarray] = [np.zeros(0, np.int64)] * len(strings)
     groups = np.split(order, text_starts[1:])
-    by_size = np.argsort(sizes, kind="stable")
-    edges = np.flatnonzero(np.diff(np.cumsum(sizes[by_size]) // SYMBOLS, prepend=-1)) if len(order) else []
-    for batch in np.split(by_size, edges[1:]) if len(order) else ():
+    several = np.diff(text_starts, append=len(order)) > 1
+    for i in order[text_starts[~several]].tolist():  # a string without company has nothing to be compared with
+        result[i] = np.full(len(strings[i]) - LENGTH + 1, owners[i])
+    by_size = np.flatnonzero(several)[np.argsort(sizes[several], kind="stable")]
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes[by_size]) // SYMBOLS, prepend=-1))
+    for batch in np.split(by_size, edges[1:]) if len(by_size) else ():
         _rank_batch([groups[i] for i in batch], strings, owners, result)
     return result
 
