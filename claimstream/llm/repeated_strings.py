@@ -5,6 +5,10 @@ bytes with the least hash.  So first the anchors that several documents have are
 then the strings around them are brought together by anchor, and a suffix array of each
 anchor's strings puts equal ones side by side.  No suffix array is larger than the distinct text
 around one anchor.
+
+A frequent anchor can have very many different strings around it.  They are told apart
+first by what a 50-byte string must hold beside its anchor: 13 more bytes to the left, or
+14 to the right.  Only strings that agree in these as well are sorted together.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from claimstream.llm.suffix_array import suffix_arrays
 LENGTH, ANCHOR = 50, 24
 #: Symbols of the texts whose suffixes are sorted at once.
 SYMBOLS = 1_500_000
-_STRINGS = "bucket int, keys binary, docs binary, begins binary, sizes binary, strings binary"
+_STRINGS = "bucket int, keys binary, docs binary, begins binary, sizes binary, anchors binary, strings binary"
 
 
 def _doubled(values: np.ndarray, width: int, join) -> np.ndarray:
@@ -83,6 +87,24 @@ def strings_around(text: str | None, hits: np.ndarray):
     return hashes[hits], hits - reach + own.argmax(axis=1), hits - own[:, ::-1].argmax(axis=1) + LENGTH
 
 
+def halves(sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Strings cut in two by how much of each 50-byte string lies left of the anchor.
+
+    Takes the sizes of the strings and the anchors' offsets in them.  Returns, for each
+    part: its string, begin and end in it, and begin and width of what all its
+    50-byte strings hold.
+    """
+    half, last = (LENGTH - ANCHOR) // 2, sizes - LENGTH
+    left = np.flatnonzero(offsets >= half)
+    start = np.maximum(offsets - half + 1, 0)
+    right = np.flatnonzero(start <= last)
+    zeros = np.zeros(len(left), np.int64)
+    return (np.concatenate((left, right)), np.concatenate((zeros, start[right])),
+            np.concatenate((np.minimum(offsets - half, last)[left] + LENGTH, sizes[right])),
+            np.concatenate((offsets[left] - half, offsets[right])),
+            np.repeat([half + ANCHOR, LENGTH - half + 1], [len(left), len(right)]))
+
+
 def first_owners(keys: np.ndarray, strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     """For each 50-byte string in ``strings``, the least owner of an equal one with the same key."""
     order = np.lexsort((np.fromiter(map(len, strings), np.int64, len(strings)), keys))
@@ -143,7 +165,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in slices(parts):
-            keys, ids, begins, strings = [], [], [], []
+            keys, ids, begins, offsets, strings = [], [], [], [], []
             for doc, text, places in zip(some["doc_id"], some["text"], some["places"]):
                 hits = np.sort(np.frombuffer(b"".join(places), np.int32))
                 data = _bytes(text)
@@ -151,8 +173,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 keys.append(key)
                 ids.append(np.full(len(key), doc))
                 begins.append(begin)
+                offsets.append(hits - begin)
                 strings += [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-            keys, ids, begins = np.concatenate(keys), np.concatenate(ids), np.concatenate(begins)
+            keys, ids, begins, offsets = map(np.concatenate, (keys, ids, begins, offsets))
             ends = begins + np.fromiter(map(len, strings), np.int64, len(strings))
             # of equal strings in this slice only the first document's has to travel
             first: dict[bytes, int] = {}
@@ -162,7 +185,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             later = np.fromiter((first[s] < d for s, d in zip(strings, ids.tolist())), bool, len(strings))
             if later.any():
                 yield pd.DataFrame({"bucket": [int(ids[0]) % buckets], "keys": [b""], "docs": [pack(ids[later])],
-                                    "begins": [pack(begins[later])], "sizes": [pack(ends[later])], "strings": [b""]})
+                                    "begins": [pack(begins[later])], "sizes": [pack(ends[later])],
+                                    "anchors": [b""], "strings": [b""]})
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             bucket[later] = -1
             order = np.argsort(bucket, kind="stable")
@@ -171,6 +195,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 at = order[edges[b]:edges[b + 1]]
                 yield pd.DataFrame({"bucket": [b], "keys": [keys[at].tobytes()], "docs": [pack(ids[at])],
                                     "begins": [pack(begins[at])], "sizes": [(ends - begins)[at].astype(np.uint8).tobytes()],
+                                    "anchors": [offsets[at].astype(np.uint8).tobytes()],
                                     "strings": [b"".join([strings[i] for i in at])]})
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
@@ -178,16 +203,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         rest = group[group["keys"].str.len() > 0]
         join = lambda arrays: np.concatenate([np.zeros(0, np.int64), *arrays])
         docs_, begins = (join(unpack(x, np.int64) for x in rest[c]) for c in ("docs", "begins"))
-        keys = np.frombuffer(b"".join(rest["keys"]), np.uint64)
-        cuts = np.cumsum(np.append(0, np.frombuffer(b"".join(rest["sizes"]), np.uint8).astype(np.int64))).tolist()
+        sizes, offsets = (np.frombuffer(b"".join(rest[c]), np.uint8).astype(np.int64) for c in ("sizes", "anchors"))
         data = b"".join(rest["strings"])
-        number: dict[bytes, int] = {}
-        which = np.array([number.setdefault(data[a:b], len(number)) for a, b in zip(cuts, cuts[1:])], np.int64)
+        part, begin, end, core, width = halves(sizes, offsets)
+        text = (np.cumsum(sizes) - sizes)[part]
+        docs_, begins = docs_[part], begins[part] + begin
+        cores: dict[bytes, int] = {}
+        number: dict[tuple[int, bytes], int] = {}
+        which = np.array([number.setdefault((cores.setdefault(data[c:d], len(cores)), data[a:b]), len(number))
+                          for a, b, c, d in zip(*((text + x).tolist() for x in (begin, end, core, core + width)))], np.int64)
         owners = np.full(len(number), np.iinfo(np.int64).max)
         np.minimum.at(owners, which, docs_)
-        string_keys = np.zeros(len(number), np.uint64)
-        string_keys[which] = keys
-        first = first_owners(string_keys, list(number), owners)
+        first = first_owners(np.fromiter((core for core, _ in number), np.int64, len(number)),
+                             [string for _, string in number], owners)
         sizes = np.fromiter(map(len, first), np.int64, len(first))
         offsets = np.cumsum(sizes) - sizes
         many = sizes[which]
