@@ -93,6 +93,24 @@ def state_as_of(log: DataFrame, keys: Sequence[str], at: str | Column) -> DataFr
     return cdc_snapshot(log.where(parse_timestamp(OP_TS) <= at), keys)
 
 
+def states_before(log: DataFrame, keys: Sequence[str], instants: Sequence[str]) -> DataFrame:
+    """The current-state table just before each of several instants, told apart by ``valued_at``.
+
+    One pass over the log keeps the newest record of every key for each instant,
+    so only as many rows as there are instants leave a task for a key.
+    """
+    moments = [F.lit(at).cast("timestamp") for at in instants]
+    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(landing_order())],
+                      F.struct(*log.columns).alias("_row"))
+    newest = log.groupBy(*keys).agg(*[F.max(F.when(parse_timestamp(OP_TS) < at, ranked)).alias(f"_{i}")
+                                      for i, at in enumerate(moments)])
+    states = F.explode(F.array(*[F.struct(at.alias("valued_at"), F.col(f"_{i}._row").alias("row"))
+                                 for i, at in enumerate(moments)]))
+    return (newest.select(states.alias("_state")).where("_state.row is not null")
+            .select("_state.valued_at", "_state.row.*")
+            .where(F.col(OP_TYPE).isNull() | (F.col(OP_TYPE) != F.lit("D"))))
+
+
 def landing_snapshot(log: DataFrame, table: Table) -> DataFrame:
     """Bronze first load of one landing table."""
     return cdc_snapshot(log, [table.key]).select(*table.image_columns)

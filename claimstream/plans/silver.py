@@ -16,16 +16,24 @@ from claimstream.plans import bronze
 from claimstream.sources.store import VersionedTable
 
 
+def _needed(log: DataFrame, t: Table, columns: Sequence[str]) -> DataFrame:
+    """The log with only what the silver ``columns``, the key and the order of records need."""
+    landed = {c.silver_name: c.name for c in t.columns} | {t.silver_key: t.key, CAPTURED_AT: CAPTURED_AT}
+    return log.select(*dict.fromkeys([t.key, OP_TYPE, OP_TS, POS, *(landed[c] for c in columns)]))
+
+
+def _cleaned(rows: DataFrame, t: Table, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Silver ``columns`` of bronze rows that may lack the others."""
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in t.image_schema() if f.name not in rows.columns}
+    return standardize(rows.withColumns(absent) if absent else rows, t, keep).select(*keep, *columns)
+
+
 def _fold(log: DataFrame, t: Table, columns: Sequence[str] | None = None) -> DataFrame:
     """Silver rows folded from a change log.  With ``columns`` (silver names) only these, the key and
     what orders the records are read, sorted and shuffled."""
     if columns is None:
         return standardize(cdc.landing_snapshot(log, t), t)
-    landed = {c.silver_name: c.name for c in t.columns} | {t.silver_key: t.key, CAPTURED_AT: CAPTURED_AT}
-    read = dict.fromkeys([t.key, OP_TYPE, OP_TS, POS, *(landed[c] for c in columns)])
-    rows = cdc.cdc_snapshot(log.select(*read), [t.key])
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in t.image_schema() if f.name not in rows.columns}
-    return standardize(rows.withColumns(absent) if absent else rows, t).select(*columns)
+    return _cleaned(cdc.cdc_snapshot(_needed(log, t, columns), [t.key]), t, columns)
 
 
 def full_load(spark: SparkSession, landing_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -33,6 +41,14 @@ def full_load(spark: SparkSession, landing_dir: str, name: str, columns: Sequenc
     return _fold(bronze.landing_log(spark, landing_dir, name), lookup(name), columns)
 
 
+def valued_load(spark: SparkSession, landing_dir: str, name: str, instants: Sequence[str],
+                columns: Sequence[str]) -> DataFrame:
+    """Silver rows as they stood just before each of ``instants``, with the instant as ``valued_at``."""
+    t = lookup(name)
+    log = _needed(bronze.landing_log(spark, landing_dir, name), t, columns)
+    return _cleaned(cdc.states_before(log, [t.key], instants), t, columns, ["valued_at"])
+
+
 def recent_load(spark: SparkSession, landing_dir: str, name: str, as_of: str, lookback: str,
                 columns: Sequence[str] | None = None) -> DataFrame:
     """Silver rows of the keys that can be captured within ``lookback`` (such as ``30 minutes``) of ``as_of``.
