@@ -12,7 +12,7 @@ import base64
 import os
 import re
 from functools import lru_cache
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,7 @@ class Vocabulary:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.whole = {token: rank.to_bytes(4, "little") for token, rank in self.ids.items()}
         self.of_byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         self.known: dict[str, bytes] = {}  # packed ids by piece
         self.words: dict[str, bytes] = {}  # and by word
@@ -83,12 +84,12 @@ class Vocabulary:
             slots[open_] = (slots[open_] + 1) & self.mask
         return found.reshape(left.shape)
 
-    def _merge_matrix(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of pieces, by rounds over one padded matrix."""
+    def _merge_matrix(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of pieces, by rounds over one padded matrix."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         cells = np.full((len(pieces), int(lengths.max())), -1)
         cells[np.arange(cells.shape[1]) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
-        done: list[np.ndarray] = [cells[0]] * len(pieces)
+        done = [b""] * len(pieces)
         ranks = np.full(cells.shape, NEVER)
         ranks[:, :-1] = self.pair_ranks(cells[:, :-1], cells[:, 1:])
         rows = np.arange(len(pieces))
@@ -97,8 +98,9 @@ class Vocabulary:
             least = ranks[np.arange(len(rows)), at]
             on = least != NEVER
             if not on.all():
-                for i in np.flatnonzero(~on):
-                    done[rows[i]] = cells[i, :lengths[rows[i]]]
+                packed, row_size = cells[~on].astype("<u4").tobytes(), 4 * cells.shape[1]
+                for i, row in enumerate(rows[~on].tolist()):
+                    done[row] = packed[i * row_size:i * row_size + 4 * int(lengths[row])]
                 rows, cells, ranks, at, least = rows[on], cells[on], ranks[on], at[on], least[on]
             lengths[rows] -= 1
             every, width = np.arange(len(rows)), cells.shape[1] - 1
@@ -112,8 +114,8 @@ class Vocabulary:
             ranks[every[inner], at[inner] - 1] = self.pair_ranks(left[inner], least[inner])
         return done
 
-    def _merge_long(self, piece: bytes) -> np.ndarray:
-        """Token ids of one long piece.  Equal pairs of least rank merge in one round, from the
+    def _merge_long(self, piece: bytes) -> bytes:
+        """Packed token ids of one long piece.  Equal pairs of least rank merge in one round, from the
         left: a merge can't create a pair that would have gone before the others."""
         cells = self.of_byte[np.frombuffer(piece, np.uint8)]
         ranks = self.pair_ranks(cells[:-1], cells[1:])
@@ -129,26 +131,32 @@ class Vocabulary:
             near = np.unique(np.concatenate((at - 1, at)))
             near = near[(near >= 0) & (near < len(ranks))]
             ranks[near] = self.pair_ranks(cells[near], cells[near + 1])
-        return cells
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Add the packed ids of new pieces to ``known``."""
-        fresh = sorted(((x.encode("utf-8", "replace"), x) for x in pieces), key=lambda p: (len(p[0]), p[0]))
-        for width, group in groupby(fresh, lambda p: len(p[0]).bit_length()):
-            same = list(group)
+        return cells.astype("<u4").tobytes()
+
+    def merged(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece.  One that is a token itself needs no merging."""
+        out = [self.whole.get(piece, b"") for piece in pieces]
+        lengths = np.fromiter((0 if ids else len(piece) for piece, ids in zip(pieces, out)), np.int64, len(pieces))
+        order = np.argsort(lengths, kind="stable")
+        edges = np.searchsorted(lengths[order], 1 << np.arange(int(lengths.max(initial=0)).bit_length() + 1))
+        for width, (begin, end) in enumerate(pairwise(edges.tolist()), 1):
             step = max(1, CELLS >> width)
-            for i in range(0, len(same), step):
-                some = [data for data, _ in same[i:i + step]]
+            for i in range(begin, end, step):
+                places = order[i:min(i + step, end)].tolist()
+                some = [pieces[place] for place in places]
                 many = self._merge_matrix(some) if len(some[-1]) <= LONGEST else map(self._merge_long, some)
-                for (data, text), ids in zip(same[i:i + step], many):
-                    whole = self.ids.get(data)
-                    self.known[text] = np.asarray(ids if whole is None else [whole], "<u4").tobytes()
+                for place, ids in zip(places, many):
+                    out[place] = ids
+        return out
 
     def _learn_words(self, words: set[str]) -> None:
         """Add the packed ids of new words (as :func:`_words` gives them) to ``words``."""
+        plain = [word for word in words if word.isascii() and word.isalpha()]  # one piece with its space
+        self.words.update(zip(plain, self.merged([b" " + word.encode() for word in plain])))
         split = regex.compile(SPLIT).findall
-        pieces = {word: split(word[1:] if word.startswith(" ") else " " + word) for word in words}
-        self._learn({p for some in pieces.values() for p in some} - self.known.keys())
+        pieces = {word: split(word[1:] if word.startswith(" ") else " " + word) for word in words.difference(plain)}
+        fresh = list({p for some in pieces.values() for p in some}.difference(self.known))
+        self.known.update(zip(fresh, self.merged([piece.encode("utf-8", "replace") for piece in fresh])))
         self.words.update((word, b"".join(map(self.known.__getitem__, some))) for word, some in pieces.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -163,7 +171,7 @@ class Vocabulary:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
                 self.known.clear()
-            self._learn_words({word for words in cut for word in words} - self.words.keys())
+            self._learn_words(set().union(*cut).difference(self.words))
             out += [b"".join(map(self.words.__getitem__, words)) for words in cut]
         return out
 
