@@ -26,9 +26,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 NEVER = np.iinfo(np.int64).max
-#: Cells of one matrix, the longest piece that is laid out in one, words that a worker
-#: remembers, and characters of the texts that it cuts at once.
-CELLS, LONGEST, REMEMBERED, CHARACTERS = 1 << 18, 256, 500_000, 2_000_000
+#: Cells of one matrix, the longest piece that is laid out in one, and words that a worker remembers.
+CELLS, LONGEST, REMEMBERED = 1 << 18, 256, 500_000
 
 
 def _words(text: str) -> list[str]:
@@ -44,7 +43,8 @@ def _words(text: str) -> list[str]:
 class Vocabulary:
     """The tokens of a rank file, with their mergeable pairs in an open-addressing hash table."""
 
-    def __init__(self, rank_file: bytes):
+    def __init__(self, rank_file: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ids.items()}
@@ -165,13 +165,14 @@ class Vocabulary:
         out, at = [], 0
         while at < len(texts):
             cut, size = [], 0
-            while at < len(texts) and size < CHARACTERS:
+            while at < len(texts) and size <= 4 * self.remembered:
                 cut.append(_words(texts[at]))
                 size, at = size + len(texts[at]), at + 1
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
+            words = set().union(*cut)
+            if len(self.words) > self.remembered:  # only words that are in use now stay
+                self.words = {word: self.words[word] for word in words.intersection(self.words)}
                 self.known.clear()
-            self._learn_words(set().union(*cut).difference(self.words))
+            self._learn_words(words.difference(self.words))
             out += [b"".join(map(self.words.__getitem__, words)) for words in cut]
         return out
 
@@ -180,9 +181,9 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(rank_file: bytes) -> Vocabulary:
+def vocabulary(rank_file: bytes, remembered: int = REMEMBERED) -> Vocabulary:
     """Built once in each worker."""
-    return Vocabulary(rank_file)
+    return Vocabulary(rank_file, remembered)
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -191,19 +192,21 @@ def rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encoded(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids",
+            remembered: int = REMEMBERED) -> DataFrame:
     """``docs`` with the column ``ids``: the text's token ids as packed little-endian unsigned
     32-bit numbers, without special tokens.
 
     A null text counts as empty and gives no ids.  Other columns stay; one that
-    is already named ``ids`` is replaced.
+    is already named ``ids`` is replaced.  Workers that remember fewer words take less
+    memory and more time; the ids are the same.
     """
     tables.short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file, under 2 MB
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary(shared.value).encode([x or "" for x in texts]), dtype=object)
+        return pd.Series(vocabulary(shared.value, remembered).encode([x or "" for x in texts]), dtype=object)
 
     return docs.withColumn(ids, encode(F.col(text)))
 

@@ -34,8 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turn texts into packed token ids."""
-    return bpe.encoded(docs, bpe.rank_file()).drop("text")
+    """Turn texts into packed token ids, with little memory as executors are full from earlier stages."""
+    return bpe.encoded(docs, bpe.rank_file(), remembered=100_000).drop("text")
 
 
 STAGES = [

@@ -116,6 +116,7 @@ def test_tokens_are_those_of_tiktoken_and_decode(docs):
     for text, packed in zip(texts, mine.encode(texts)):
         assert np.frombuffer(packed, "<u4").tolist() == theirs.encode_ordinary(text)
         assert mine.decode(packed) == text.encode()
+    assert bpe.Vocabulary(ranks, remembered=5).encode(texts * 2) == mine.encode(texts) * 2
     for row in bpe.decoded(bpe.encoded(docs, ranks), ranks).collect():
         assert bytes(row.decoded) == (row.text or "").encode()
 
