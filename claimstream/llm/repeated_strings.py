@@ -9,6 +9,9 @@ around one anchor.
 A frequent anchor can have very many different strings around it.  They are told apart
 first by what a 50-byte string must hold beside its anchor: 13 more bytes to the left, or
 14 to the right.  Only strings that agree in these as well are sorted together.
+
+Anchors that a noticeable share of all documents have would bring too much text together.
+Around these, every 50-byte string travels by itself to where equal ones go.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,6 +32,12 @@ from claimstream.llm.suffix_array import suffix_arrays
 LENGTH, ANCHOR = 50, 24
 #: Symbols of the texts whose suffixes are sorted at once.
 SYMBOLS = 1_500_000
+#: An anchor is frequent if about so many documents have it, and so many of the sampled ones.
+MANY, MANY_SAMPLED, SAMPLE = 1000, 10, 10_000
+#: Stands for the anchor's offset in a 50-byte string that is only compared as a whole.
+WHOLE = 255
+#: 50-byte strings that are listed at once.
+SINGLE = 500_000
 _STRINGS = "bucket int, keys binary, docs binary, begins binary, sizes binary, anchors binary, strings binary"
 
 
@@ -92,17 +102,19 @@ def halves(sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
     Takes the sizes of the strings and the anchors' offsets in them.  Returns, for each
     part: its string, begin and end in it, and begin and width of what all its
-    50-byte strings hold.
+    50-byte strings hold.  A string with the offset ``WHOLE`` is one part that holds itself.
     """
     half, last = (LENGTH - ANCHOR) // 2, sizes - LENGTH
     left = np.flatnonzero(offsets >= half)
     start = np.maximum(offsets - half + 1, 0)
     right = np.flatnonzero(start <= last)
     zeros = np.zeros(len(left), np.int64)
-    return (np.concatenate((left, right)), np.concatenate((zeros, start[right])),
+    part = np.concatenate((left, right))
+    whole = offsets[part] == WHOLE
+    return (part, np.concatenate((zeros, start[right])),
             np.concatenate((np.minimum(offsets - half, last)[left] + LENGTH, sizes[right])),
-            np.concatenate((offsets[left] - half, offsets[right])),
-            np.repeat([half + ANCHOR, LENGTH - half + 1], [len(left), len(right)]))
+            np.where(whole, 0, np.concatenate((offsets[left] - half, offsets[right]))),
+            np.where(whole, LENGTH, np.repeat([half + ANCHOR, LENGTH - half + 1], [len(left), len(right)])))
 
 
 def first_owners(keys: np.ndarray, strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -152,6 +164,106 @@ def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (begins.astype(np.int64) << 32) | ends
 
 
+def frequent_anchors(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the anchors that very many documents have, judged by a sample of the documents.
+
+    This decides only where strings are compared, not which are found.
+    """
+    share = min(1.0, SAMPLE / max(1, texts.count()))
+
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in slices(parts):
+            keys, n = np.unique(np.concatenate([np.unique(anchors(text)[0]) for text in some["text"]]),
+                                return_counts=True)
+            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+
+    counts = texts.select("text").sample(share, seed=1).mapInPandas(count, "key long, n long")
+    found = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= max(MANY_SAMPLED, MANY * share))
+    return np.sort(np.array([row.key for row in found.select("key").collect()], np.int64).view(np.uint64))
+
+
+def _has_earlier(strings: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """For each string, whether an earlier document has an equal one in the list."""
+    first: dict[bytes, int] = {}
+    for string, doc in zip(strings, owners.tolist()):
+        if first.setdefault(string, doc) > doc:
+            first[string] = doc
+    return np.fromiter((first[s] < d for s, d in zip(strings, owners.tolist())), bool, len(strings))
+
+
+def _settled(bucket: int, ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
+    """A row with the places of strings that an earlier document is known to have."""
+    return pd.DataFrame({"bucket": [bucket], "keys": [b""], "docs": [pack(ids)], "begins": [pack(begins)],
+                         "sizes": [pack(ends)], "anchors": [b""], "strings": [b""]})
+
+
+def _packed(bucket: np.ndarray, buckets: int, keys: np.ndarray, ids: np.ndarray, begins: np.ndarray,
+            offsets: np.ndarray, strings: list[bytes]) -> Iterator[pd.DataFrame]:
+    """A row for each bucket with its strings; of equal strings only the first document's travels."""
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    later = _has_earlier(strings, ids)
+    if later.any():
+        yield _settled(int(ids[0]) % buckets, ids[later], begins[later], (begins + sizes)[later])
+    bucket = np.where(later, -1, bucket.astype(np.int32))
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(edges)):
+        at = order[edges[b]:edges[b + 1]]
+        yield pd.DataFrame({"bucket": [b], "keys": [keys[at].tobytes()], "docs": [pack(ids[at])],
+                            "begins": [pack(begins[at])], "sizes": [sizes[at].astype(np.uint8).tobytes()],
+                            "anchors": [offsets[at].astype(np.uint8).tobytes()],
+                            "strings": [b"".join([strings[i] for i in at])]})
+
+
+def to_buckets(some: pd.DataFrame, buckets: int, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The strings around the anchors at ``places``, packed by the bucket where equal ones meet.
+
+    That is the anchor's bucket, or around a ``frequent`` anchor the one of each 50-byte string.
+    """
+    keys, ids, rows, begins, offsets, strings = [], [], [], [], [], []
+    for row, (doc, text, places) in enumerate(zip(some["doc_id"], some["text"], some["places"])):
+        hits = np.sort(np.frombuffer(b"".join(places), np.int32))
+        data = _bytes(text)
+        key, begin, end = strings_around(text, hits)
+        keys.append(key)
+        ids.append(np.full(len(key), doc))
+        rows.append(np.full(len(key), row))
+        begins.append(begin)
+        offsets.append(hits - begin)
+        strings += [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+    keys, ids, rows, begins, offsets = map(np.concatenate, (keys, ids, rows, begins, offsets))
+    busy = np.isin(keys, frequent)
+    rare = np.flatnonzero(~busy)
+    if len(rare):
+        yield from _packed(keys[rare] % np.uint64(buckets), buckets, keys[rare], ids[rare], begins[rare],
+                           offsets[rare], [strings[i] for i in rare.tolist()])
+    busy = np.flatnonzero(busy)
+    if not len(busy):
+        return
+    # what an earlier document has as a whole needs no cutting
+    around = [strings[i] for i in busy.tolist()]
+    later = _has_earlier(around, ids[busy])
+    if later.any():
+        at = busy[later]
+        ends = begins[at] + np.fromiter((len(strings[i]) for i in at.tolist()), np.int64, len(at))
+        yield _settled(int(ids[0]) % buckets, ids[at], begins[at], ends)
+    busy = busy[~later]
+    counts = np.fromiter((len(strings[i]) - LENGTH + 1 for i in busy.tolist()), np.int64, len(busy))
+    edges = np.flatnonzero(np.diff(np.cumsum(counts) // SINGLE, prepend=-1))
+    for at, many in zip(np.split(busy, edges[1:]), np.split(counts, edges[1:])):
+        if not len(at):
+            continue
+        which = np.repeat(at, many)
+        step = np.arange(len(which)) - np.repeat(np.cumsum(many) - many, many)
+        # equal anchors side by side have strings in common
+        _, once = np.unique((rows[which] << 32) | (begins[which] + step), return_index=True)
+        which, step = which[once], step[once]
+        single = [strings[i][k:k + LENGTH] for i, k in zip(which.tolist(), step.tolist())]
+        goes_to = np.fromiter(map(xxhash.xxh64_intdigest, single), np.uint64, len(single)) % np.uint64(buckets)
+        yield from _packed(goes_to, buckets, keys[which], ids[which], begins[which] + step,
+                           np.full(len(which), WHOLE), single)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary), the text without repeated strings.
 
@@ -163,40 +275,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", "text")  # both joins then share one shuffle
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    frequent = frequent_anchors(texts)
+
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in slices(parts):
-            keys, ids, begins, offsets, strings = [], [], [], [], []
-            for doc, text, places in zip(some["doc_id"], some["text"], some["places"]):
-                hits = np.sort(np.frombuffer(b"".join(places), np.int32))
-                data = _bytes(text)
-                key, begin, end = strings_around(text, hits)
-                keys.append(key)
-                ids.append(np.full(len(key), doc))
-                begins.append(begin)
-                offsets.append(hits - begin)
-                strings += [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-            keys, ids, begins, offsets = map(np.concatenate, (keys, ids, begins, offsets))
-            ends = begins + np.fromiter(map(len, strings), np.int64, len(strings))
-            # of equal strings in this slice only the first document's has to travel
-            first: dict[bytes, int] = {}
-            for string, doc in zip(strings, ids.tolist()):
-                if first.setdefault(string, doc) > doc:
-                    first[string] = doc
-            later = np.fromiter((first[s] < d for s, d in zip(strings, ids.tolist())), bool, len(strings))
-            if later.any():
-                yield pd.DataFrame({"bucket": [int(ids[0]) % buckets], "keys": [b""], "docs": [pack(ids[later])],
-                                    "begins": [pack(begins[later])], "sizes": [pack(ends[later])],
-                                    "anchors": [b""], "strings": [b""]})
-            bucket = (keys % np.uint64(buckets)).astype(np.int32)
-            bucket[later] = -1
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(edges)):
-                at = order[edges[b]:edges[b + 1]]
-                yield pd.DataFrame({"bucket": [b], "keys": [keys[at].tobytes()], "docs": [pack(ids[at])],
-                                    "begins": [pack(begins[at])], "sizes": [(ends - begins)[at].astype(np.uint8).tobytes()],
-                                    "anchors": [offsets[at].astype(np.uint8).tobytes()],
-                                    "strings": [b"".join([strings[i] for i in at])]})
+            yield from to_buckets(some, buckets, frequent)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         known = group[group["keys"].str.len() == 0]

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -73,6 +74,26 @@ def test_repeated_strings_go(docs, nothing):
     assert repeated_strings.without_repeats(nothing).count() == 0
 
 
+def test_frequent_anchor_fills_no_bucket(spark, monkeypatch):
+    r = random.Random(8)
+    noise = lambda: "".join(r.choices("aeinrstdlo ", k=60))
+    passage = noise() + noise()
+    texts = [noise() + passage + noise() for _ in range(300)]  # made up, each with other text at the passage's edges
+    data = [t.encode() for t in texts]
+    monkeypatch.setattr(repeated_strings, "MANY", 100)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequent = repeated_strings.frequent_anchors(docs)
+    assert set(frequent.tolist()) <= set(repeated_strings.anchors(passage)[0].tolist()) and len(frequent)
+    places = [[repeated_strings.anchors(t)[1].astype(np.int32).tobytes()] for t in texts]
+    some = pd.DataFrame({"doc_id": range(300), "text": texts, "places": places})
+    sent = pd.concat(repeated_strings.to_buckets(some, 32, frequent))
+    sizes = sent["strings"].str.len().groupby(sent["bucket"]).sum()
+    assert sizes.max() < 2 * sizes.mean()
+    rows = {row.doc_id: bytes(row.kept) for row in repeated_strings.without_repeats(docs).collect()}
+    for i, (text, gone) in enumerate(zip(data, covered_by_earlier(data, 50))):
+        assert rows[i] == bytes(b for b, g in zip(text, gone) if not g)
+
+
 def test_repeated_passages_go(docs, nothing):
     words = [(t or "").split() for t in invented_texts()]
     rows = {r.doc_id: r for r in repeated_passages.without_repeats(docs).collect()}
