@@ -73,9 +73,13 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = contained_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item.
+
+    Each row is judged by its own text, so ids may be null or repeated.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # equal rows share their verdict
+    leaks = contained_items(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

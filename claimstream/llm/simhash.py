@@ -141,10 +141,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = DISTANC
 
 
 def keep_first(docs: DataFrame, words: int = WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The documents with one, the smallest ``doc_id``, left of each group of near duplicates."""
-    groups = near_duplicates(docs, words, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(docs.columns)
+    """The documents with one row, of the smallest ``doc_id``, left of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated; a row
+    with a null ``doc_id`` stays only if its group has no other.
+    """
+    rows = tables.numbered(docs, "_row")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(rank.alias("doc_id"), "text"), words, distance)
+    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimstream.session import work_root
 
@@ -18,6 +18,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a different number in each row, written down as it could change when computed again."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def short_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Send fewer rows at once to Python workers than by default, as texts can be long.  This holds
     for the session from now on: Spark reads the setting when a query runs."""

@@ -127,6 +127,19 @@ def test_fingerprint_is_spark_hash_and_copies_group(spark, docs):
     assert {r.doc_id for r in simhash.keep_first(docs).collect()}.isdisjoint({1, 2, 5, 14, 15})
 
 
+def test_rows_are_judged_one_by_one_whatever_their_ids(spark):
+    one, two, three, item = (" ".join(random.Random(i).choices(["sun", "sea", "hill", "road", "tree", "wind"], k=60))
+                             for i in range(4))
+    rows = spark.createDataFrame([(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three)],
+                                 "doc_id long, text string")
+    kept = [tuple(row) for row in simhash.keep_first(rows).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (None, three)], key=str)
+    more = rows.union(spark.createDataFrame([(None, "so " + item), (2, item + " so")], rows.schema))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = [tuple(row) for row in decontamination.without_benchmark(more, items).collect()]
+    assert sorted(clean, key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
 def test_tokens_are_those_of_tiktoken_and_decode(docs):
     ranks = bpe.rank_file()
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
