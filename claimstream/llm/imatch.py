@@ -18,7 +18,8 @@ from claimstream.llm.decontamination import words_of
 #: document on average, no more than d / LEAST_SHARE terms can be that frequent.
 LEAST_SHARE, MOST_SHARE = 0.01, 0.2
 #: Subsets: so many, each with one in 2^b terms.  Dense ones tell short documents apart, sparse ones long ones.
-SUBSETS = ((8, 4), (16, 6), (16, 8))
+#: The first level has all 2^b subsets, so that every term counts.
+SUBSETS = ((16, 4), (16, 6), (16, 8))
 EMPTY = "0000"
 #: Runs of neighbouring documents that are shuffled together, at most.
 RUNS = 20_000
@@ -52,7 +53,9 @@ def with_fingerprint(docs: DataFrame, text: str, band: Column, name: str) -> Dat
         found = found.withColumn(f"_level{bits}", F.filter("_kept", lambda term: part(term) < count))
         for k in range(count):
             some = F.filter(f"_level{bits}", lambda term: part(term) == k)
-            hashes.append(F.when(F.size(some) == 0, EMPTY).otherwise(F.substring(F.md5(F.array_join(some, " ")), 1, 4)))
+            # a hash that happens to equal EMPTY takes the next value
+            hashes.append(F.when(F.size(some) == 0, EMPTY).otherwise(
+                F.greatest(F.substring(F.md5(F.array_join(some, " ")), 1, 4), F.lit("0001"))))
         used += bits
     return found.withColumn(name, F.array(*hashes)).select(*docs.columns, name)
 

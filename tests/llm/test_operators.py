@@ -217,6 +217,13 @@ def test_fingerprints_of_edits(docs, nothing):
     assert imatch.compared(nothing).count() == 0
 
 
+def test_every_term_counts_in_a_fingerprint(spark):
+    words = spark.createDataFrame([(i, f"word{i}") for i in range(200)] + [(200, " ")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in imatch.compared(words).collect()}
+    assert [i for i, r in rows.items() if not r.fingerprint.strip("0")] == [200]
+    assert max(r.near_next for r in rows.values()) < 1
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     full = lambda i, url, at, tag, body: (i, "response", url, at, 200, {"ETag": tag, "Content-Type": "t", "Date": at}, body)
     again = lambda i, url, at, headers: (i, "revisit", url, at, 304, headers, None)
