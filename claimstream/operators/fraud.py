@@ -22,9 +22,10 @@ NEAR_LIMIT_RATIO = 0.85
 def signal_summary(signals: DataFrame, min_score: float = ALERT_MIN_SCORE) -> DataFrame:
     """Per claim: top score, count, newest capture time and the signal texts
     sorted descending and joined (duplicates kept); groups whose top score
-    reaches ``min_score`` are kept.  Filter by time before calling, so the
-    list aggregate only sees recent signals."""
-    grouped = signals.groupBy("claim_id").agg(
+    reaches ``min_score`` are kept.  Signals without a claim (no positive id)
+    are in no group.  Filter by time before calling, so the list aggregate
+    only sees recent signals."""
+    grouped = signals.where(F.col("claim_id") > 0).groupBy("claim_id").agg(
         F.max("fraud_score").alias("max_fraud_score"),
         F.count(F.lit(1)).alias("signal_count"),
         F.concat_ws(SIGNAL_SEPARATOR, F.sort_array(F.collect_list("signal_type"), asc=False)).alias("signals"),

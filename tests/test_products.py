@@ -87,6 +87,11 @@ def test_fraud_thresholds_and_lookback(spark):
     assert _fraud(spark, [dict(claim_id=1, fraud_score=99.0, captured_at=ago(minutes=31))]) == []
 
 
+def test_signals_without_a_claim_form_no_group(spark):
+    signals = table(spark, "fraud_signals", [dict(claim_id=-1, fraud_score=90.0), dict(claim_id=1, fraud_score=90.0)])
+    assert [r.claim_id for r in fraud.signal_summary(signals).collect()] == [1]
+
+
 def test_fraud_row_per_payment(spark):
     rows = _fraud(spark, [dict(claim_id=1, fraud_score=90.0)],
                   payments=[dict(payment_id=1, claim_id=1, paid_amount=1.0), dict(payment_id=2, claim_id=1, paid_amount=2.0)])
