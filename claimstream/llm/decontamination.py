@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from claimstream.llm import tables
 
 SHINGLE_WORDS, CONTAINMENT = 5, 0.8
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def words_of(text: Column) -> Column:
@@ -23,6 +25,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
+def units_of(text: Column) -> Column:
+    """Words, and single characters of scripts without spaces."""
+    return words_of(F.regexp_replace(text, UNSPACED, " $1 "))
+
+
 def _each_shingle(words: Column, make) -> Column:
     """``make`` of the words of each shingle; a text with fewer words is one shingle, without any none."""
     first = F.lit(0)
@@ -53,11 +60,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
 
     Case and punctuation don't matter.  Null or empty texts hold nothing and are
     held nowhere; an item of under five words is found where it is the whole
-    document.  Repeated rows count once, and of items with one id the best counts.
+    document.  In scripts without spaces each character counts as a word.  Repeated rows count once, and of items with one id the best counts.
     """
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    items = (benchmark.select("item_id", units_of(F.col("text")).alias("words")).where(F.size("words") > 0)
              .withColumn("item_key", F.xxhash64("item_id", "words")).dropDuplicates(["item_id", "words"]))
-    texts = docs.where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
+    texts = docs.where("doc_id is not null").select("doc_id", units_of(F.col("text")).alias("words"))
     candidates = (texts.select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash"))
                   .join(_sketches(items, containment), "hash").select("doc_id", "item_key").distinct())
     wanted = items.select("item_key", "item_id", F.explode(F.array_distinct(shingle_texts(F.col("words"))))

@@ -205,6 +205,14 @@ def test_benchmark_items_are_found_by_containment(spark, docs, nothing):
     assert decontamination.without_benchmark(docs, items.limit(0)).count() == docs.count()
 
 
+def test_benchmark_items_without_spaces_are_found(spark):
+    items = spark.createDataFrame([(1, "世界上最高的山峰是哪一座？"), (2, "日本で一番長い川は何ですか")], "item_id long, text string")
+    long = "今天天气很好，我们去公园散步。" * 5
+    texts = [(1, long + "世界上最高的山峰是哪一座？" + long), (2, long + "日本で一番長い川は何ですか。" + long), (3, long)]
+    found = decontamination.contained_items(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
+
+
 def test_fingerprints_of_edits(docs, nothing):
     rows = {r.doc_id: r for r in imatch.compared(docs).collect()}
     texts = [t or "" for t in invented_texts()]
