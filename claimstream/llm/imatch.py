@@ -9,6 +9,7 @@ touches, so the share of equal hashes tells how alike two documents are.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from claimstream.llm import tables
@@ -67,24 +68,29 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(used == 0, 1.0).otherwise(same / used)
 
 
+def in_runs(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``run``: runs of neighbouring ids with about as many documents each, however ids are spread."""
+    runs = min(RUNS, docs.count() // 500 + 1)
+    borders = docs.approxQuantile("doc_id", [k / runs for k in range(1, runs)], 0.25 / runs) if runs > 1 else []
+    splits = [float("-inf"), *(sorted(set(borders)) or [0.0]), float("inf")]
+    return Bucketizer(splits=splits, inputCol="doc_id", outputCol="run").transform(docs)
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the document with the next lower ``doc_id``; the last is followed by the first.
 
     Documents are dealt into runs of neighbouring ids.  The first document of each run
     also takes a seat at the end of the run before it, so texts are shuffled once.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    runs = min(RUNS, count // 500 + 1)
-    width = (high - low) // runs + 1 if count else 1
-    run = F.floor((F.col("doc_id") - F.lit(low or 0)) / width)
-    tops = docs.groupBy(run.alias("run")).agg(F.max("doc_id").alias("doc_id"))
+    placed, run = in_runs(docs), F.col("run")
+    tops = placed.groupBy("run").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("run")  # a row for each run
     guests = tops.select("doc_id", F.coalesce(F.lead("run").over(order), F.min("run").over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("guest_of"))
     seat = lambda at, guest: F.struct(at.alias("run"), F.lit(guest).alias("guest"))
     seats = F.array_compact(F.array(seat(run, False), F.when(F.col("guest_of").isNotNull(),
                                                              seat(F.col("guest_of"), True))))
-    seated = docs.join(F.broadcast(guests), "doc_id", "left").select(*docs.columns, F.explode(seats).alias("seat"))
+    seated = placed.join(F.broadcast(guests), "doc_id", "left").select(*docs.columns, F.explode(seats).alias("seat"))
     line = Window.partitionBy("seat.run").orderBy(F.col("seat.guest"), F.col("doc_id").desc())
     return seated.withColumns({f"next_{c}": F.lead(c).over(line) for c in columns}) \
         .where("not seat.guest").drop("seat")

@@ -213,6 +213,14 @@ def test_benchmark_items_without_spaces_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
 
 
+def test_uneven_ids_make_even_runs(spark):
+    ids = [*range(1500), *range(10**12, 10**12 + 1499), 4 * 10**18]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    assert max(r["count"] for r in imatch.in_runs(docs).groupBy("run").count().collect()) < 1000
+    following = {r.doc_id: r.next_text for r in imatch.with_next(docs, ["text"]).collect()}
+    assert following == {i: str(ids[k - 1]) for k, i in enumerate(ids)}
+
+
 def test_fingerprints_of_edits(docs, nothing):
     rows = {r.doc_id: r for r in imatch.compared(docs).collect()}
     texts = [t or "" for t in invented_texts()]
