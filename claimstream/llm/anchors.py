@@ -63,11 +63,11 @@ def _judge(keys: np.ndarray, docs: np.ndarray, indexed: np.ndarray, earlier_only
     return shared, needed
 
 
-def slices(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in frames of about ``SLICE`` characters."""
+def slices(parts: Iterator[pd.DataFrame], length: int = SLICE) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``length`` characters."""
     for part in parts:
         size = part["text"].str.len().fillna(0).to_numpy().cumsum()
-        for _, some in part.groupby(size // SLICE, sort=False):
+        for _, some in part.groupby(size // length, sort=False):
             yield some
 
 

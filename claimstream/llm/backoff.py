@@ -31,11 +31,13 @@ from claimstream.llm.anchors import mix, slices
 DISCOUNTED = 5
 #: Entries in a partition of a count table, about, and partitions at least.
 ENTRIES, PARTITIONS = 3_000_000, 16
+#: Characters of the texts in a slice.
+SLICE = 12_000_000
 #: No word can contain white space.
 END = xxhash.xxh64_intdigest(b" ")
 #: Numbers of the start of a text, and of words that were not learnt.
 START, UNKNOWN = 0, -1
-_REPLY = "slice long, kind int, part int, first binary, second binary, third binary, sums array<double>"
+_REPLY = "slice long, kind int, part int, first binary, second binary, sums array<double>"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -58,10 +60,6 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data))
 
 
-def _words(data: bytes) -> np.ndarray:
-    return unpack_sorted(data).view(np.uint64)
-
-
 def discounts(of_counts: np.ndarray) -> np.ndarray:
     """What is left of counts 0 to ``DISCOUNTED``, as a share, if ``of_counts[r]`` entries have the count r."""
     r = np.arange(1, DISCOUNTED + 1)
@@ -101,6 +99,11 @@ class Words:
         return np.where(counts > 0, self.level.counted(counts) / self.total, self.unknown)
 
 
+    def together(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of any of several words, given how many have each low count and the sum of the other counts."""
+        return (counts[:, 0] + counts[:, 1:] @ (self.level.kept[1:] * np.arange(1, DISCOUNTED + 1))) / self.total
+
+
 def _hashes(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     return np.fromiter((*map(xxhash.xxh64_intdigest, words), END), np.uint64, len(words) + 1)
@@ -108,7 +111,7 @@ def _hashes(text: str | None) -> np.ndarray:
 
 def _sliced(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each slice of the texts: its distinct words with their counts, and the texts as lists of these."""
-    for number, some in enumerate(slices(parts)):
+    for number, some in enumerate(slices(parts, SLICE)):
         texts = [_hashes(text) for text in some["text"]]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         words, place = np.unique(np.concatenate(texts), return_inverse=True)
@@ -129,6 +132,12 @@ def _parts_of(numbers: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray
     return ((p, order[edges[p]:edges[p + 1]]) for p in range(parts) if edges[p] < edges[p + 1])
 
 
+def _ranges_of(words: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """The partitions that sorted hashes fall into, each one's range by range."""
+    edges = np.searchsorted((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+    return ((p, slice(edges[p], edges[p + 1])) for p in range(parts) if edges[p] < edges[p + 1])
+
+
 def _runs(*keys: np.ndarray) -> np.ndarray:
     """Where equal entries of sorted keys begin."""
     new = np.zeros(len(keys[0]), bool)
@@ -144,15 +153,16 @@ def _each(starts: np.ndarray, size: int) -> np.ndarray:
 
 def _word_table(texts: DataFrame, parts: int) -> DataFrame:
     """Number and count of each slice's words, from tables partitioned by word."""
-    def send(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([{"part": p, "slice": row["slice"], "words": pack_sorted(words[at]), "counts": pack(counts[at])}
-                                     for row in rows.to_pylist()
-                                     for words, counts in [(_words(row["words"]), unpack(row["counts"]))]
-                                     for p, at in _parts_of(mix(words), parts)], schema)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words, counts = unpack_sorted(row["words"]).view(np.uint64), unpack(row["counts"])
+            yield from pa.Table.from_pylist(
+                [{"part": p, "slice": row["slice"], "words": pack_sorted(words[at]), "counts": pack(counts[at])}
+                 for p, at in _ranges_of(words, parts)], schema).to_batches()
 
     def meet(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows, part = rows.to_pylist(), key[0].as_py()
-        words = [_words(r["words"]) for r in rows]
+        words = [unpack_sorted(r["words"]) for r in rows]
         edges = np.cumsum([len(x) for x in words])[:-1]
         words = np.concatenate(words)
         counts = np.concatenate([unpack(r["counts"]) for r in rows])
@@ -164,18 +174,17 @@ def _word_table(texts: DataFrame, parts: int) -> DataFrame:
         run = np.empty(len(words), np.int64)
         run[order] = _each(starts, len(words))
         of_counts = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        return _replies([(r["slice"], 0, part, pack(np.where(totals[at] > 0, numbers[at], 0)), pack(totals[at]), None,
+        return _replies([(r["slice"], 0, part, pack(np.where(totals[at] > 0, numbers[at], 0)), pack(totals[at]),
                           None if i else [*map(float, of_counts), float(totals.sum())])
                          for i, (r, at) in enumerate(zip(rows, np.split(run, edges)))])
 
     schema = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
-    return (texts.select("slice", "words", "counts").groupBy("slice")
-            .applyInArrow(send, "part int, slice long, words binary, counts binary")
+    return (texts.select("slice", "words", "counts").mapInArrow(send, "part int, slice long, words binary, counts binary")
             .groupBy("part").applyInArrow(meet, _REPLY))
 
 
 def _replies(rows: list[tuple]) -> pa.Table:
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
     names = [c.split()[0] for c in _REPLY.split(", ")]
     columns = zip(*rows) if rows else [[]] * len(names)
     return pa.Table.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
@@ -184,16 +193,14 @@ def _replies(rows: list[tuple]) -> pa.Table:
 class Slice:
     """A slice's texts once its words are numbered: its distinct pairs, and where they occur."""
 
-    def __init__(self, row: dict, replies: list[dict], parts: int):
-        words, self.sizes = _words(row["words"]), unpack(row["sizes"])
-        numbers, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        sent = {r["part"]: r for r in replies}
-        for part, at in _parts_of(mix(words), parts):
-            numbers[at], counts[at] = unpack(sent[part]["first"]), unpack(sent[part]["second"])
+    def __init__(self, row: dict, replies: list[dict]):
+        self.sizes = unpack(row["sizes"])
+        replies = sorted((r for r in replies if r["kind"] == 0), key=lambda r: r["part"])
+        numbers, counts = (np.concatenate([unpack(r[c]) for r in replies]) for c in ("first", "second"))
         by_count = np.argsort(-unpack(row["counts"]), kind="stable")
         by_number = np.argsort(numbers)
-        place = np.empty(len(words), np.int64)
-        place[by_number] = np.arange(len(words)) + 1
+        place = np.empty(len(numbers), np.int64)
+        place[by_number] = np.arange(len(numbers)) + 1
         #: Number and count of each word, in the order of numbers, after one that stands for the start.
         self.numbers = np.append(START, np.where(counts > 0, numbers, UNKNOWN)[by_number])
         self.counts = np.append(0, counts[by_number])
@@ -202,7 +209,7 @@ class Slice:
         self.counts[0] = self.counts[self.second[-1]]  # as many texts start as end
         self.first = np.append(0, self.second[:-1])
         self.first[self.ends[:-1]] = 0
-        width = len(words) + 1
+        width = len(numbers) + 1
         pairs, self.pair = np.unique(self.first * width + self.second, return_inverse=True)
         self.pair_first, self.pair_second = pairs // width, pairs % width
         known = (self.numbers[self.pair_first] != UNKNOWN) & (self.numbers[self.pair_second] != UNKNOWN)
@@ -215,20 +222,19 @@ class Slice:
         spread = np.where(self.counts[self.pair_first[self.known]] > frequent, second + np.uint64(1), np.uint64(0))
         return ((p, self.known[at]) for p, at in _parts_of(mix(mix(first) + spread), parts))
 
-    def scores(self, replies: dict[int, dict], words: Words, level: Level, frequent: dict[int, np.ndarray], parts: int,
+    def scores(self, replies: list[dict], words: Words, level: Level, frequent: dict[int, np.ndarray], parts: int,
                many: int) -> tuple[np.ndarray, ...]:
         """Whether each text is held out, its tokens, known tokens, score by single words and score by the model."""
         seen = np.zeros(len(self.pair_first), np.int64)
-        low, lower = np.zeros((len(self.numbers), DISCOUNTED + 1)), np.zeros(len(self.numbers))
+        after = np.zeros((len(self.numbers), 2 * DISCOUNTED + 2))
+        sent = {r["part"]: r for r in replies if r["kind"] == 1}
         for part, at in self.sent(parts, many):
-            reply, first = replies[part], self.pair_first[at]
-            first = first[_runs(first)]
-            seen[at] = unpack(reply["first"])
-            low[first] = unpack(reply["second"]).reshape(DISCOUNTED + 1, -1).T
-            lower[first] = np.frombuffer(reply["third"])
+            first = self.pair_first[at]
+            seen[at] = unpack(sent[part]["first"])
+            after[first[_runs(first)]] = unpack(sent[part]["second"]).reshape(after.shape[1], -1).T
         for i in np.flatnonzero(self.counts > many):
-            if (sums := frequent.get(int(self.numbers[i]))) is not None:
-                low[i], lower[i] = sums[:-1], sums[-1]
+            after[i] = frequent.get(int(self.numbers[i]), after[i])
+        low, lower = after[:, :DISCOUNTED + 1], words.together(after[:, DISCOUNTED + 1:])
         total, left = level.totals(self.counts, low @ level.lost)
         weight = np.where(self.counts > 0, left / np.maximum(1 - lower, words.unknown), 1.0)
         first, single = self.pair_first, words.probability(self.counts)
@@ -239,7 +245,7 @@ class Slice:
                 np.add.reduceat(base[self.second], starts), np.add.reduceat(value[self.pair], starts))
 
 
-def _pair_table(texts: DataFrame, words: DataFrame, model: Words, word_parts: int, parts: int, frequent: int) -> DataFrame:
+def _pair_table(texts: DataFrame, words: DataFrame, parts: int, frequent: int) -> DataFrame:
     """Counts of each slice's pairs and what the backoff weights need, from tables partitioned by first word."""
     columns = "part int, slice long, first binary, second binary, learned binary, counts binary, spread binary"
     schema = pa.schema([(c.split()[0], {"int": pa.int32(), "long": pa.int64()}.get(c.split()[1], pa.binary()))
@@ -248,13 +254,13 @@ def _pair_table(texts: DataFrame, words: DataFrame, model: Words, word_parts: in
     def send(rows: pa.Table, replies: pa.Table) -> pa.Table:
         sent = []
         for row in rows.to_pylist():
-            own = Slice(row, replies.to_pylist(), word_parts)
+            own = Slice(row, replies.to_pylist())
             learned = np.bincount(own.pair, np.repeat(own.learns, own.sizes), len(own.pair_first)).astype(np.int64)
             for part, at in own.sent(parts, frequent):
                 first, second = own.pair_first[at], own.pair_second[at]
                 sent.append({"part": part, "slice": row["slice"], "first": pack_sorted(own.numbers[first]),
                              "second": pack(own.numbers[second]), "learned": pack(learned[at]),
-                             "counts": pack(own.counts[second]),
+                             "counts": pack(own.counts[np.unique(second)]),
                              "spread": pack((own.counts[first] > frequent).astype(np.int64))})
         return pa.Table.from_pylist(sent, schema)
 
@@ -263,32 +269,37 @@ def _pair_table(texts: DataFrame, words: DataFrame, model: Words, word_parts: in
         first = [unpack_sorted(r["first"]) for r in rows]
         edges = np.cumsum([len(x) for x in first])[:-1]
         first = np.concatenate(first)
-        second, learned, counts, spread = (np.concatenate([unpack(r[c]) for r in rows])
-                                           for c in ("second", "learned", "counts", "spread"))
+        second, learned, spread = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("second", "learned", "spread"))
+        counts = np.concatenate([unpack(r["counts"])[np.unique(x, return_inverse=True)[1]]
+                                 for r, x in zip(rows, np.split(second, edges))])
         order = np.lexsort((second, first))
         starts = _runs(first[order], second[order])
         total = np.add.reduceat(learned[order], starts)
         run = np.empty(len(order), np.int64)
         run[order] = _each(starts, len(order))
-        # for each first word: how many pairs have each low count, and the probability of their second words
+        # for each first word: how many of its pairs, and of their second words, have each low count; the sum of the rest
         head = order[starts]
         firsts = _runs(first[head])
-        of = _each(firsts, len(head))
-        low = np.bincount(of * (DISCOUNTED + 1) + np.where(total > DISCOUNTED, 0, total),
-                          minlength=len(firsts) * (DISCOUNTED + 1)).reshape(-1, DISCOUNTED + 1)
-        low[:, 0] = 0
-        lower = np.bincount(of, np.where(total > 0, model.probability(counts[head]), 0), len(firsts))
+        of, counts = _each(firsts, len(head)), np.where(total > 0, counts[head], 0)
+
+        def low(some: np.ndarray) -> np.ndarray:
+            place = of * (DISCOUNTED + 1) + np.where(some > DISCOUNTED, 0, some)
+            return np.bincount(place, some > 0, len(firsts) * (DISCOUNTED + 1)).reshape(-1, DISCOUNTED + 1)
+
+        after = np.hstack((low(total), low(counts))).astype(np.int64)
+        after[:, 0] = 0
+        after[:, DISCOUNTED + 1] = np.bincount(of, np.where(counts > DISCOUNTED, counts, 0), len(firsts))
         of_counts = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         replies = []
         for i, (r, at) in enumerate(zip(rows, np.split(run, edges))):
             mine = of[at][_runs(of[at])]
-            replies.append((r["slice"], 1, part, pack(total[at]), pack(low[mine].T.ravel()), lower[mine].tobytes(),
+            replies.append((r["slice"], 1, part, pack(total[at]), pack(after[mine].T.ravel()),
                             None if i else list(map(float, of_counts))))
         for i in np.flatnonzero(spread[head][firsts]):
-            replies.append((int(first[head][firsts[i]]), 2, part, None, None, None, [*map(float, low[i]), float(lower[i])]))
+            replies.append((int(first[head][firsts[i]]), 2, part, None, None, list(map(float, after[i]))))
         return _replies(replies)
 
-    return (texts.groupBy("slice").cogroup(words.groupBy("slice")).applyInArrow(send, columns)
+    return (texts.drop("words").groupBy("slice").cogroup(words.groupBy("slice")).applyInArrow(send, columns)
             .groupBy("part").applyInArrow(meet, _REPLY))
 
 
@@ -315,15 +326,14 @@ def scored(docs: DataFrame, learns: Column, entries: int = ENTRIES) -> DataFrame
     rows = docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learns"))
     cut = rows.mapInPandas(_sliced, f"slice long, docs array<{kind}>, learns binary, sizes binary, words binary, "
                                     "counts binary, texts binary, n_words long")
-    shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = tables.materialize(cut.repartition(shuffled, "slice"))  # grouped by slice without another shuffle
+    texts = tables.materialize(cut)
     size = texts.agg(F.coalesce(F.sum("n_words"), F.lit(0)).alias("words"),
                      F.coalesce(F.sum(F.length("texts")), F.lit(0)).alias("bytes")).first()
     word_parts, pair_parts = (max(PARTITIONS, n // entries) for n in size)
     words = tables.materialize(_word_table(texts, word_parts))
     *of_counts, total = _summed(words).get((), np.zeros(DISCOUNTED + 4))
     model = Words(np.array(of_counts), int(total))
-    pairs = tables.materialize(_pair_table(texts, words, model, word_parts, pair_parts, entries))
+    pairs = tables.materialize(_pair_table(texts, words, pair_parts, entries))
     level = Level(_summed(pairs.where("kind = 1")).get((), np.zeros(DISCOUNTED + 3)))
     # at most one for every so many tokens of the corpus
     frequent = {number: sums for (number,), sums in _summed(pairs.where("kind = 2"), "slice").items()}
@@ -331,10 +341,8 @@ def scored(docs: DataFrame, learns: Column, entries: int = ENTRIES) -> DataFrame
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         found = []
         for row in rows.to_pylist():
-            own = Slice(row, [r for r in replies.to_pylist() if r["kind"] == 0], word_parts)
-            sent = {r["part"]: r for r in replies.to_pylist() if r["kind"] == 1}
-            found.append(pa.Table.from_arrays([pa.array(row["docs"], id_type), *map(pa.array, own.scores(
-                sent, model, level, frequent, pair_parts, entries))], names))
+            scores = Slice(row, replies.to_pylist()).scores(replies.to_pylist(), model, level, frequent, pair_parts, entries)
+            found.append(pa.Table.from_arrays([pa.array(row["docs"], id_type), *map(pa.array, scores)], names))
         return pa.concat_tables(found) if found else empty
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
@@ -342,7 +350,7 @@ def scored(docs: DataFrame, learns: Column, entries: int = ENTRIES) -> DataFrame
     empty = pa.table([pa.array([], t) for t in (id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())],
                      names)
     replies = words.unionByName(pairs.where("kind = 1"))
-    scores = texts.groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(
+    scores = texts.drop("words").groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
