@@ -105,6 +105,25 @@ def orphan_references(silver: dict[str, DataFrame]) -> DataFrame:
                       for c in ("child_rows", "orphan_rows", "orphan_keys")]))
 
 
+def reconcile(continued: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """Compares two states of a table in one row: rows of each, keys that only one has, and keys whose rows differ.
+
+    Rows meet by key as digests of all columns, in which a null differs from every value; no
+    row travels whole, and neither state is joined to the other.
+    """
+    columns = rebuilt.columns
+    digest = F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+    sides = [df.select(key, F.lit(side).alias("side"), digest.alias("digest"))
+             for side, df in enumerate((continued, rebuilt))]
+    of = lambda side: F.count_if(F.col("side") == side)
+    per_key = _union(sides).groupBy(key).agg(of(0).alias("a"), of(1).alias("b"), F.min("digest").alias("low"),
+                                             F.max("digest").alias("high"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return per_key.agg(total("a").alias("continued_rows"), total("b").alias("rebuilt_rows"),
+                       F.count_if(F.expr("a = 0")).alias("missing_keys"), F.count_if(F.expr("b = 0")).alias("extra_keys"),
+                       F.count_if(F.expr("a > 0 and b > 0 and low <> high")).alias("changed_rows"))
+
+
 def capture_throughput(logs: dict[str, DataFrame], interval: str = CAPTURE_INTERVAL) -> DataFrame:
     """Records per landing table and aligned interval of commit time, split by
     operation.  Replayed records count each time they were delivered."""

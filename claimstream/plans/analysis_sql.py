@@ -85,6 +85,16 @@ def _valued(name: str) -> str:
                               for at in VALUATIONS)
 
 
+CAPTURE_RATE_REPORT = f"""
+WITH r AS ({" UNION ALL ".join(f"SELECT {ts('current_ts')} AS seen, {ts('op_ts')} AS committed FROM cdc_{name}" for name in TABLES)}),
+c AS (SELECT time_bucket(INTERVAL 10 MINUTE, seen) AS interval_start, count(*) AS operations,
+             max(epoch_us(seen) - epoch_us(committed)) / 1e6 AS max_delay_seconds FROM r GROUP BY 1),
+g AS (SELECT unnest(generate_series(min(interval_start), max(interval_start), INTERVAL 10 MINUTE)) AS interval_start FROM c)
+SELECT interval_start, COALESCE(operations, 0) AS operations,
+       sum(COALESCE(operations, 0)) OVER (ORDER BY interval_start)::BIGINT AS total_operations,
+       COALESCE(operations, 0) / 600 AS operations_per_second, max_delay_seconds
+FROM g LEFT JOIN c USING (interval_start)"""
+
 CLAIM_DEVELOPMENT_BY_MONTH = f"""
 WITH c AS ({_valued('claims')}), p AS ({_valued('payments')}),
 s AS (SELECT valued_at, claim_id, sum(paid_amount::{_EXACT}) AS paid FROM p GROUP BY 1, 2)

@@ -13,6 +13,7 @@ from claimstream.functions.times import parse_timestamp
 from claimstream.operators import cdc
 from claimstream.operators.cleaning import standardize
 from claimstream.plans import bronze
+from claimstream.session import new_work_dir
 from claimstream.sources.store import VersionedTable
 
 
@@ -104,10 +105,9 @@ def write_full_load(spark: SparkSession, bronze_path: str, name: str, target: st
         version = source.latest()
         if version is None:
             raise FileNotFoundError(f"bronze table {bronze_path} has no version")
-        rows = standardize(source.read(version), t)
         if not out.has_changes(0):
-            out.write_changes(cdc.as_insert_feed(rows, 0), 0)
-        out.write(rows, 0)
+            out.write_changes(cdc.as_insert_feed(standardize(source.read(version), t), 0), 0)
+        out.write(spark.read.parquet(out.changes_path(0)).select(*out.schema.names), 0)
     return out
 
 
@@ -118,44 +118,53 @@ def silver_tables(spark: SparkSession, landing_dir: str, names=None) -> dict[str
     return {n: full_load(spark, landing_dir, n) for n in names}
 
 
+def first_load(spark: SparkSession, landing_dir: str, name: str, target: str | None = None) -> DataFrame:
+    """The silver table at ``target`` (by default a new one), written from a bronze first load if it is missing."""
+    work = new_work_dir(spark, "silver")
+    target = target or f"{work}/silver_{name}"
+    if not silver_table(spark, target, lookup(name)).exists():
+        bronze.write_full_load(spark, landing_dir, name, f"{work}/bronze_{name}")
+    return write_full_load(spark, f"{work}/bronze_{name}", name, target).read()
+
+
 # One cleaning job per table.
 
 
 def full_load_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver customers: bronze customers renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "customers")
+    return first_load(spark, landing_dir, "customers")
 
 
 def full_load_policies(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver policies: bronze policies renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "policies")
+    return first_load(spark, landing_dir, "policies")
 
 
 def full_load_vehicles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver vehicles: bronze vehicles renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "vehicles")
+    return first_load(spark, landing_dir, "vehicles")
 
 
 def full_load_claims(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver claims: bronze claims renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "claims")
+    return first_load(spark, landing_dir, "claims")
 
 
 def full_load_claim_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver claim_history: bronze claim_history renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "claim_history")
+    return first_load(spark, landing_dir, "claim_history")
 
 
 def full_load_inspections(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver inspections: bronze inspections renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "inspections")
+    return first_load(spark, landing_dir, "inspections")
 
 
 def full_load_payments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver payments: bronze payments renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "payments")
+    return first_load(spark, landing_dir, "payments")
 
 
 def full_load_fraud_signals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver fraud_signals: bronze fraud_signals renamed, typed and cleaned."""
-    return full_load(spark, landing_dir, "fraud_signals")
+    return first_load(spark, landing_dir, "fraud_signals")

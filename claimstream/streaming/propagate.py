@@ -18,6 +18,8 @@ from claimstream.session import use_utc
 from claimstream.sources.store import BATCH
 from claimstream.streaming.common import open_target, with_trigger
 
+#: Commit versions may be negative, down to this below zero.
+NEGATIVE = 1 << 31
 FEED_CODES = (cdc.INSERT, cdc.UPDATE_POSTIMAGE, cdc.DELETE)
 
 
@@ -59,12 +61,12 @@ def apply_feed_batch(target, table: Table, batch: DataFrame, version: int,
         changes = transform_changes(batch.where(F.col(cdc.CHANGE_TYPE) != cdc.UPDATE_PREIMAGE), table, clean)
         state = target.read(target.latest(before=version))
         # one commit can reach the feed in several batches, which apply one after the other
-        in_feed_order = F.shiftleft(F.col(BATCH).cast("bigint"), 32) + F.col(cdc.COMMIT_VERSION)
+        in_feed_order = F.shiftleft(F.col(BATCH).cast("bigint"), 32) + F.col(cdc.COMMIT_VERSION) + NEGATIVE
         with cdc.persisted_changes(
             state, changes, [table.silver_key], silver_columns(table), F.col(cdc.CHANGE_TYPE),
             in_feed_order, [F.col(BATCH)], codes=FEED_CODES, reinsert=reinsert) as (new_state, feed):
             if not target.has_changes(version):
-                commit = F.col(cdc.COMMIT_VERSION).bitwiseAND(F.lit((1 << 32) - 1))
+                commit = F.col(cdc.COMMIT_VERSION).bitwiseAND(F.lit((1 << 32) - 1)) - NEGATIVE
                 target.write_changes(feed.withColumn(cdc.COMMIT_VERSION, commit), version)
             target.write(new_state, version)
     finally:
