@@ -30,25 +30,32 @@ def units_of(text: Column) -> Column:
     return words_of(F.regexp_replace(text, UNSPACED, " $1 "))
 
 
-def _each_shingle(words: Column, make) -> Column:
-    """``make`` of the words of each shingle; a text with fewer words is one shingle, without any none."""
-    first = F.lit(0)
-    last = F.greatest(first, F.size(words) - SHINGLE_WORDS)
-    return F.when(F.size(words) > 0, F.transform(
-        F.sequence(first, last), lambda i: make(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))))
+def _each_shingle(words: Column, length: int, make) -> Column:
+    """``make`` of the words of each shingle of ``length`` words; a text with fewer words has none."""
+    last = F.size(words) - length
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: make(
+        *(F.get(words, i + k) for k in range(length))))).otherwise(F.array())
 
 
-def shingle_hashes(words: Column) -> Column:
-    return _each_shingle(words, F.xxhash64)
+def _shingles(words: Column, lengths: list[int], make) -> Column:
+    return F.flatten(F.array(*[_each_shingle(words, length, make) for length in lengths]))
 
 
-def shingle_texts(words: Column) -> Column:
-    return _each_shingle(words, lambda *some: F.concat_ws(" ", *some))
+def _joined(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
+def _of_item(make) -> Column:
+    """The distinct shingles of an item, which are as long as the whole item if that is short."""
+    words = F.col("words")
+    return F.array_distinct(F.coalesce(*[
+        F.when(F.size(words) == length, _each_shingle(words, length, make)) for length in range(1, SHINGLE_WORDS)],
+        _each_shingle(words, SHINGLE_WORDS, make)))
 
 
 def _sketches(items: DataFrame, containment: float) -> DataFrame:
     """The least hashes of each item, as many as its size class (up to a power of two) needs."""
-    sized = items.withColumn("hashes", F.array_sort(F.array_distinct(shingle_hashes(F.col("words")))))
+    sized = items.withColumn("hashes", F.array_sort(_of_item(F.xxhash64)))
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
     enough = (largest - F.ceil(largest * containment - 1e-9) + 2).cast("int")
     return sized.select("item_key", F.explode(F.slice("hashes", F.lit(1), enough)).alias("hash"))
@@ -59,19 +66,23 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     at least that share of the distinct five-word shingles.
 
     Case and punctuation don't matter.  Null or empty texts hold nothing and are
-    held nowhere; an item of under five words is found where it is the whole
-    document.  In scripts without spaces each character counts as a word.  Repeated rows count once, and of items with one id the best counts.
+    held nowhere; an item of under five words is found where a document holds all of it in a row.  In
+    scripts without spaces each character counts as a word.  Repeated rows count once, and of items with one id
+    the best counts.
     """
     items = (benchmark.select("item_id", units_of(F.col("text")).alias("words")).where(F.size("words") > 0)
              .withColumn("item_key", F.xxhash64("item_id", "words")).dropDuplicates(["item_id", "words"]))
-    texts = docs.where("doc_id is not null").select("doc_id", units_of(F.col("text")).alias("words"))
-    candidates = (texts.select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash"))
-                  .join(_sketches(items, containment), "hash").select("doc_id", "item_key").distinct())
-    wanted = items.select("item_key", "item_id", F.explode(F.array_distinct(shingle_texts(F.col("words"))))
-                          .alias("shingle"))
+    lengths = sorted(row.length for row in items.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("length"))
+                     .distinct().collect()) or [SHINGLE_WORDS]  # five at most
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    # written down, so that its size decides how it meets the texts, and they are searched once
+    candidates = tables.written(
+        texts.select("doc_id", F.explode(_shingles(units_of(F.col("text")), lengths, F.xxhash64)).alias("hash"))
+        .join(_sketches(items, containment), "hash").select("doc_id", "item_key").distinct())
+    wanted = items.select("item_key", "item_id", F.explode(_of_item(_joined)).alias("shingle"))
     sizes = wanted.groupBy("item_key").agg(F.count("*").alias("size"))
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = (suspects.select("doc_id", F.explode(shingle_texts(F.col("words"))).alias("shingle"))
+    held = (suspects.select("doc_id", F.explode(_shingles(units_of(F.col("text")), lengths, _joined)).alias("shingle"))
             .join(wanted, "shingle").distinct()
             .groupBy("doc_id", "item_id", "item_key").agg(F.count("*").alias("held")))
     return (held.join(candidates, ["doc_id", "item_key"], "left_semi").join(sizes, "item_key")
@@ -84,9 +95,11 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, so ids may be null or repeated.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # equal rows share their verdict
-    leaks = contained_items(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    row = tables.free_name(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))  # equal rows share their verdict
+    leaks = tables.written(contained_items(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+                           .select(F.col("doc_id").alias(row)).distinct())
+    return rows.join(leaks, row, "left_anti").select(docs.columns)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,8 +138,8 @@ def with_spans(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"base_spans": [as_text(x) for x in base],
                              "spans": [as_text(x + y) for x, y in zip(base, added)]})
 
-    kept = [c for c in docs.columns if c not in ("base_spans", "spans")]
-    return docs.withColumn("_found", find(F.col("text"))).select(*kept, "_found.base_spans", "_found.spans")
+    kept, found = [c for c in docs.columns if c not in ("base_spans", "spans")], tables.free_name(docs, "found")
+    return docs.withColumn(found, find(F.col("text"))).select(*kept, f"{found}.base_spans", f"{found}.spans")
 
 
 def redact(text: str, spans: str) -> str:
@@ -160,7 +160,9 @@ def redacted(docs: DataFrame) -> DataFrame:
     def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([x and redact(x, s) for x, s in zip(texts, spans)], dtype=object)
 
-    out = with_spans(docs).withColumn("text", replace("text", "spans"))
+    spans = tables.free_name(docs, "all_spans")
+    found = with_spans(docs.select("text", F.struct(*docs.columns).alias("row"))).withColumnRenamed("spans", spans)
+    out = found.select("row.*", spans).withColumn("text", replace("text", spans))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)

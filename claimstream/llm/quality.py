@@ -150,4 +150,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a machine learnt from ``labelled`` and ``labels`` doesn't reject."""
-    return scored(docs, learned(labelled, labels)).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    judged = scored(docs.select("text", F.struct(*docs.columns).alias("row")), learned(labelled, labels))
+    return judged.where(F.col("score") >= THRESHOLD).select("row.*")

@@ -79,7 +79,10 @@ def resolve_revisits(records: DataFrame, slot: str = "day") -> DataFrame:
         "record_id", "url", "captured_at", _lower_keys(F.col("headers")).alias("update"))
     responses = records.where(is_full).select(
         F.col("record_id").alias("refers_to"), _lower_keys(F.col("headers")).alias("stored"), F.col("body").alias("full"))
-    joined = revisits.join(found, "record_id", "left").join(responses, "refers_to", "left")
+    referring = revisits.join(found, "record_id", "left")
+    # the many without a response would all meet in one task
+    joined = referring.where("refers_to is not null").join(responses, "refers_to", "left").unionByName(
+        referring.where("refers_to is null"), allowMissingColumns=True)
     outcome = F.when(F.col("refers_to").isNull(), "missing").when(
         _agree(F.col("update"), F.col("stored")), "resolved").otherwise("changed")
     allowed = F.map_filter("update", lambda k, v: ~k.isin(FIXED_HEADERS))

@@ -146,11 +146,12 @@ def keep_first(docs: DataFrame, words: int = WORDS, distance: int = DISTANCE) ->
     Rows are told apart by a number of their own, so ids may be null or repeated; a row
     with a null ``doc_id`` stays only if its group has no other.
     """
-    rows = tables.numbered(docs, "_row")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = tables.free_name(docs, "row")
+    rows = tables.numbered(docs, row)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = near_duplicates(rows.select(rank.alias("doc_id"), "text"), words, distance)
-    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(row))
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

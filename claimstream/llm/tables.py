@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from claimstream.session import work_root
+from claimstream.session import new_work_dir, work_root
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +18,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from a new folder in the session's shared storage.  Unlike after a checkpoint, Spark then knows its size."""
+    path = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a different number in each row, written down as it could change when computed again."""
     return materialize(df.withColumn(name, F.monotonically_increasing_id()))

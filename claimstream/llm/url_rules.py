@@ -67,11 +67,12 @@ def judged(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFr
     seen = parts.select("host", "path").distinct().select(
         "host", "path", F.explode(expressions(F.col("host"), F.col("path"), sorted(lengths))).alias("expression"))
     seen = seen.withColumn("digest", F.sha2("expression", 256)).withColumn("short", _short(F.col("digest")))
+    found = tables.free_name(pages, "best")
     best = seen.join(known, "short").where("digest = rule_digest").groupBy("host", "path").agg(
-        F.max(F.struct(F.length("rule").alias("length"), "rule", "action")).alias("best"))
+        F.max(F.struct(F.length("rule").alias("length"), "rule", "action")).alias(found))
     return parts.join(best, ["host", "path"], "left").select(
-        *own, "host", "path", F.col("best.rule").alias("rule"),
-        F.coalesce("best.action", F.lit(default)).alias("verdict"))
+        *own, "host", "path", F.col(f"{found}.rule").alias("rule"),
+        F.coalesce(f"{found}.action", F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
