@@ -1,7 +1,7 @@
 """Places of texts whose key also appears in another document.
 
 Keys (hashes of short passages) are numerous, so they travel as packed arrays: a row
-for each slice of documents and bucket of keys, rather than one for each key.  Before
+for each slice of documents and bucket of keys, rather than one for each key.  Places found travel back the same way.  Before
 that, each slice settles what it can by itself.  A key that very many documents share
 then costs a few entries for each slice.
 """
@@ -12,12 +12,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 #: Characters of the texts whose keys a task holds at once.
 SLICE = 6_000_000
+#: Characters of the texts whose keys meet in a bucket, about, and whose places are gathered in a part; least numbers of both.
+BUCKET, PART, BUCKETS, PARTS = 12_000_000, 48_000_000, 64, 16
 _NEVER = np.iinfo(np.int64).max
 _PACKED = "bucket int, keys binary, docs binary, places binary"
+IN_PARTS = "part int, docs binary, places binary"
 
 Keys = Callable[..., tuple[np.ndarray, np.ndarray]]
 
@@ -81,19 +84,55 @@ def by_document(docs: np.ndarray, places: np.ndarray) -> pd.DataFrame:
                          "places": [places[a:b].tobytes() for a, b in zip(starts, ends)]})
 
 
+def divisions(docs: DataFrame) -> tuple[int, int]:
+    """How many buckets and parts the texts of ``docs`` need, so that each stays about the same size."""
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(BUCKETS, -(-size // BUCKET)), max(PARTS, -(-size // PART))
+
+
+def in_parts(docs: np.ndarray, places: np.ndarray, parts: int) -> pd.DataFrame:
+    """A row for each part of the documents with their packed places."""
+    part = mix(docs.view(np.uint64)) % np.uint64(parts)
+    order = np.lexsort((places, docs, part))
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    full = [p for p in range(parts) if edges[p] < edges[p + 1]]
+    cut = [order[edges[p]:edges[p + 1]] for p in full]
+    return pd.DataFrame({"part": full, "docs": [pack(docs[i]) for i in cut], "places": [pack(places[i]) for i in cut]})
+
+
+def gathered(found: DataFrame, id_type: str, kind: type) -> DataFrame:
+    """One row for each document with all its places, from rows of :func:`in_parts`."""
+    def gather(group: pd.DataFrame) -> pd.DataFrame:
+        return by_document(*(np.concatenate([unpack(x, k) for x in group[c]])
+                             for c, k in (("docs", np.int64), ("places", kind))))
+
+    return found.groupBy("part").applyInPandas(gather, f"doc_id {id_type}, places binary")
+
+
+def shorter(keys: np.ndarray) -> bytes:
+    """The highest 24 bits of each key."""
+    return (keys >> np.uint64(48)).astype(np.uint16).tobytes() + (keys >> np.uint64(40)).astype(np.uint8).tobytes()
+
+
+def _longer(data: bytes) -> np.ndarray:
+    size = len(data) // 3
+    return (np.frombuffer(data, np.uint16, size).astype(np.uint32) << 8) | np.frombuffer(data, np.uint8, size, 2 * size)
+
+
 def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only: bool = False,
-                  exact: bool = False) -> DataFrame:
-    """``doc_id`` and ``places`` (32-bit numbers, several rows a document) where another document has the same key.
+                  exact: bool = False, sizes: tuple[int, int] | None = None) -> DataFrame:
+    """``doc_id`` and ``places`` (32-bit numbers) where another document has the same key.
 
     ``keys_of`` takes the values of a row of ``docs`` after ``doc_id`` and returns keys and their places.  Only keys
     at multiples of ``every`` are indexed: two documents meet where one has the key indexed.  With
     ``earlier_only``, a place counts if the key is indexed in a document with a smaller ``doc_id``.  Unless
-    ``exact``, half of each key's bits are compared, so a few places may come in addition.
+    ``exact``, 24 bits of each key are compared within its bucket, so a few places may come in addition.
+    ``sizes`` are the :func:`divisions` of the texts, if known.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, parts = sizes or divisions(docs)
 
-    def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, some in enumerate(slices(parts)):
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, some in enumerate(slices(frames)):
             ids = some["doc_id"].to_numpy(np.int64)
             found = [keys_of(*row) for row in zip(*(some[c] for c in some.columns if c != "doc_id"))]
             keys = np.concatenate([k for k, _ in found])
@@ -109,10 +148,10 @@ def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only:
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            sent = keys if exact else (keys >> np.uint64(32)).astype(np.uint32)
+            sent = np.ndarray.tobytes if exact else shorter
             full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
             cut = [order[edges[b]:edges[b + 1]] for b in full]
-            yield pd.DataFrame({"bucket": full, "keys": [sent[i].tobytes() for i in cut],
+            yield pd.DataFrame({"bucket": full, "keys": [sent(keys[i]) for i in cut],
                                 "docs": [pack(owners[i]) for i in cut], "places": [pack(places[i]) for i in cut]})
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
@@ -121,10 +160,11 @@ def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only:
         join = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays])
         owners = join((unpack(x, np.int64) for x in rest["docs"]), np.int64)
         places = join((unpack(x, np.int32) for x in rest["places"]), np.int32)
-        keys = np.frombuffer(b"".join(rest["keys"]), np.uint64 if exact else np.uint32)
+        read = (lambda data: np.frombuffer(data, np.uint64)) if exact else _longer
+        keys = join(map(read, rest["keys"]), np.uint64 if exact else np.uint32)
         shared, _ = _judge(keys, owners, places % every == 0, earlier_only)
-        return by_document(join((owners[shared], *(unpack(x, np.int64) for x in known["docs"])), np.int64),
-                           join((places[shared], *(unpack(x, np.int32) for x in known["places"])), np.int32))
+        return in_parts(join((owners[shared], *(unpack(x, np.int64) for x in known["docs"])), np.int64),
+                           join((places[shared], *(unpack(x, np.int32) for x in known["places"])), np.int32), parts)
 
-    return (docs.mapInPandas(send, _PACKED).groupBy("bucket")
-            .applyInPandas(meet, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, places binary"))
+    found = docs.mapInPandas(send, _PACKED).groupBy("bucket").applyInPandas(meet, IN_PARTS)
+    return gathered(found, docs.schema["doc_id"].dataType.simpleString(), np.int32)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimstream.llm import tables
-from claimstream.llm.anchors import rolling, shared_places
+from claimstream.llm.anchors import divisions, rolling, shared_places
 
 LENGTH = 13
 
@@ -61,8 +61,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         near = near[(near >= 0) & (near < len(keys))]
         return keys[near], near
 
-    anchors = shared_places(texts, blocks, every=block)
-    repeats = shared_places(joined(texts, anchors, "inner"), windows, earlier_only=True, exact=True)
+    sizes = divisions(texts)
+    anchors = shared_places(texts, blocks, every=block, sizes=sizes)
+    repeats = shared_places(joined(texts, anchors, "inner"), windows, earlier_only=True, exact=True, sizes=sizes)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

@@ -25,7 +25,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimstream.llm import tables
-from claimstream.llm.anchors import by_document, mix, pack, shared_places, slices, unpack
+from claimstream.llm.anchors import (IN_PARTS, divisions, gathered, in_parts, mix, pack, shared_places,
+                                       slices, unpack)
 from claimstream.llm.repeated_passages import joined
 from claimstream.llm.suffix_array import suffix_arrays
 
@@ -273,12 +274,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Rows without ``doc_id`` are left out; of rows that repeat one, none counts as earlier than another.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")  # both joins then share one shuffle
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+    buckets, parts = sizes = divisions(texts)
     frequent = frequent_anchors(texts)
 
-    def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for some in slices(parts):
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in slices(frames):
             yield from to_buckets(some, buckets, frequent)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
@@ -309,13 +309,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         closes = found & ~np.concatenate((found[1:] & (step[1:] > 0), [False]))[:len(found)]
         places = np.repeat(begins, many) + step
         owner = np.repeat(docs_, many)[opens]
-        return by_document(
+        return in_parts(
             join((owner, *(unpack(x, np.int64) for x in known["docs"]))),
             join((_ranges(places[opens], places[closes] + LENGTH),
-                  *(_ranges(unpack(a, np.int64), unpack(b, np.int64)) for a, b in zip(known["begins"], known["sizes"])))))
+                  *(_ranges(unpack(a, np.int64), unpack(b, np.int64)) for a, b in zip(known["begins"], known["sizes"])))),
+            parts)
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in frames:
             rows = []
             for doc, text, places in zip(part["doc_id"], part["text"], part["places"]):
                 data, kept, at, spans = _bytes(text), [], 0, 0
@@ -330,8 +331,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    near = joined(texts, shared_places(texts, anchors), "inner")
-    repeats = near.mapInPandas(send, _STRINGS).groupBy("bucket").applyInPandas(meet, f"doc_id {kind}, places binary")
+    near = joined(texts, shared_places(texts, anchors, sizes=sizes), "inner")
+    found = near.mapInPandas(send, _STRINGS).groupBy("bucket").applyInPandas(meet, IN_PARTS)
+    repeats = gathered(found, kind, np.int64)
     return joined(texts, repeats, "left").mapInPandas(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
