@@ -58,7 +58,7 @@ def _sketches(items: DataFrame, containment: float) -> DataFrame:
     sized = items.withColumn("hashes", F.array_sort(_of_item(F.xxhash64)))
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
     enough = (largest - F.ceil(largest * containment - 1e-9) + 2).cast("int")
-    return sized.select("item_key", F.explode(F.slice("hashes", F.lit(1), enough)).alias("hash"))
+    return sized.select("item_key", F.explode(F.slice("hashes", F.lit(1), enough)).alias("shingle"))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -75,15 +75,18 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     lengths = sorted(row.length for row in items.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("length"))
                      .distinct().collect()) or [SHINGLE_WORDS]  # five at most
     texts = docs.where("doc_id is not null").select("doc_id", "text")
+
+    def shingles(some: DataFrame, make) -> DataFrame:
+        words = some.select("doc_id", units_of(F.col("text")).alias("words"))  # split once, not for each shingle
+        return words.select("doc_id", F.explode(_shingles(F.col("words"), lengths, make)).alias("shingle"))
+
     # written down, so that its size decides how it meets the texts, and they are searched once
     candidates = tables.written(
-        texts.select("doc_id", F.explode(_shingles(units_of(F.col("text")), lengths, F.xxhash64)).alias("hash"))
-        .join(_sketches(items, containment), "hash").select("doc_id", "item_key").distinct())
+        shingles(texts, F.xxhash64).join(_sketches(items, containment), "shingle").select("doc_id", "item_key").distinct())
     wanted = items.select("item_key", "item_id", F.explode(_of_item(_joined)).alias("shingle"))
     sizes = wanted.groupBy("item_key").agg(F.count("*").alias("size"))
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = (suspects.select("doc_id", F.explode(_shingles(units_of(F.col("text")), lengths, _joined)).alias("shingle"))
-            .join(wanted, "shingle").distinct()
+    held = (shingles(suspects, _joined).join(wanted, "shingle").distinct()
             .groupBy("doc_id", "item_id", "item_key").agg(F.count("*").alias("held")))
     return (held.join(candidates, ["doc_id", "item_key"], "left_semi").join(sizes, "item_key")
             .withColumn("containment", F.col("held") / F.col("size")).where(F.col("containment") >= containment)
