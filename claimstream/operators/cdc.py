@@ -153,7 +153,9 @@ def apply_changes(
     key, and a delete row carrying the stored image per removal.
 
     All commits of a batch are applied in one pass: a window over each
-    changed key's commits tracks which image is stored after each of them.
+    changed key's commits tracks which commit's image is stored after each of
+    them.  Only keys, commit numbers and operations pass through the windows;
+    the images are joined to the result by key and commit.
     """
     new_state, feed, _ = _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, False)
     return new_state, feed
@@ -164,13 +166,14 @@ def persisted_changes(state: DataFrame | None, changes: DataFrame, keys: Sequenc
                       op: Column, commit: Column, order_by: Sequence[Column],
                       codes: tuple[str, str, str] = ("I", "U", "D"),
                       reinsert: str = "ignore") -> Iterator[tuple[DataFrame, DataFrame]]:
-    """:func:`apply_changes` with the windowed events cached while the block
+    """:func:`apply_changes` with images and windowed events cached while the block
     runs, so writing both the new state and the feed computes them once."""
-    new_state, feed, events = _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, True)
+    new_state, feed, cached = _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, True)
     try:
         yield new_state, feed
     finally:
-        events.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert, persist):
@@ -184,63 +187,58 @@ def _merge(state, changes, keys, columns, op, commit, order_by, codes, reinsert,
             .when(op == F.lit(dele), F.lit("D"))
             .when(op == F.lit(ins), F.lit("U" if reinsert == "replace" else "I"))
             .otherwise(F.lit("X")))
-    ranked = F.struct(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)]).alias("_ord"),
-                      kind.alias("_k"), F.struct(*[F.col(c) for c in columns]).alias("_img"))
-    newest = (changes.select(*[F.col(k) for k in keys], commit.cast("bigint").alias("_v"), ranked.alias("_r"))
-              .groupBy(*keys, "_v").agg(F.max("_r").alias("_r"))
-              .select(*keys, "_v", F.col("_r._k").alias("_k"), F.col("_r._img").alias("_img")))
-
-    events = newest
+    key = F.struct(*keys).alias("_key")  # structs are equal where both hold nulls
+    image = F.struct(*columns).alias("_img")
+    order = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)]).alias("_ord")
+    records = changes.select(key, commit.cast("bigint").alias("_v"),
+                             F.struct(order, kind.alias("_k"), image).alias("_r"))
+    touched = changes.select(*keys).distinct()
     if state is not None:
-        stored = (state.join(newest.select(*keys), keys, "left_semi")
-                  .select(*keys, F.lit(_STORED).cast("bigint").alias("_v"), F.lit("S").alias("_k"),
-                          F.struct(*[F.col(c) for c in columns]).alias("_img")))
-        events = stored.unionByName(newest)
+        unordered = F.lit(None).cast(records.schema["_r"].dataType["_ord"].dataType).alias("_ord")
+        records = records.unionByName(
+            state.join(touched, keys, "left_semi")
+            .select(key, F.lit(_STORED).cast("bigint").alias("_v"), F.struct(unordered, F.lit("S").alias("_k"), image).alias("_r")))
+    images = (records.groupBy("_key", "_v").agg(F.max("_r").alias("_r"))
+              .select("_key", "_v", F.col("_r._k").alias("_k"), F.col("_r._img").alias("_img")))
+    if persist:
+        images = images.persist()
 
-    by_key = Window.partitionBy(*keys).orderBy("_v")
+    by_key = Window.partitionBy("_key").orderBy("_v")
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn(
+    events = images.select("_key", "_v", "_k").withColumn(
         "_seg", F.count(F.when(F.col("_k").isin("S", "U", "D"), F.lit(1))).over(running))
-    in_segment = (Window.partitionBy(*keys, "_seg").orderBy("_v")
+    in_segment = (Window.partitionBy("_key", "_seg").orderBy("_v")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seg_kind = F.first("_k").over(in_segment)
-    seg_img = F.first("_img").over(in_segment)
-    first_insert = F.first(F.when(F.col("_k") == F.lit("I"), F.col("_img")), ignorenulls=True).over(in_segment)
-    # Image stored after this event: a stored row or update holds until the
-    # next update/delete; after a delete (or at the start) the first insert wins.
-    events = events.withColumn(
-        "_cur", F.when(seg_kind.isin("S", "U"), seg_img).otherwise(first_insert))
+    first_insert = F.first(F.when(F.col("_k") == F.lit("I"), F.col("_v")), ignorenulls=True).over(in_segment)
+    # Commit whose image is stored after this event: a stored row or update holds
+    # until the next update/delete; after a delete (or at the start) the first insert wins.
+    events = events.withColumn("_cur", F.when(F.first("_k").over(in_segment).isin("S", "U"),
+                                              F.first("_v").over(in_segment)).otherwise(first_insert))
     events = (events.withColumn("_prev", F.lag("_cur").over(by_key))
               .withColumn("_last", F.lead("_v").over(by_key).isNull()))
+    if persist:
+        events = events.persist()
+
+    def change(name: str, at: str) -> Column:
+        return F.struct(F.lit(name).alias("type"), F.col(at).alias("at"))
 
-    def change(kind_name: str, img: str) -> Column:
-        return F.struct(F.lit(kind_name).alias("t"), F.col(img).alias("img"))
+    def with_images(found: DataFrame) -> DataFrame:
+        return found.join(images.select("_key", F.col("_v").alias("_at"), "_img"), ["_key", "_at"])
 
     before, after = F.col("_prev").isNotNull(), F.col("_cur").isNotNull()
-    empty = F.array().cast("array<struct<t:string,img:" + events.schema["_img"].dataType.simpleString() + ">>")
-    emitted = (F.when(F.col("_k") == F.lit("S"), empty)
-               .when(~before & after, F.array(change(INSERT, "_cur")))
+    emitted = (F.when(~before & after, F.array(change(INSERT, "_cur")))
                .when(before & ~after, F.array(change(DELETE, "_prev")))
                .when(before & (F.col("_k") == F.lit("U")),
-                     F.array(change(UPDATE_PREIMAGE, "_prev"), change(UPDATE_POSTIMAGE, "_cur")))
-               .otherwise(empty))
-    events = events.select(*keys, "_v", "_k", "_cur", "_last", emitted.alias("_changes"))
-    if persist:
-        events = events.persist()
-    cached = events
-
-    feed = (events.select("_v", F.explode("_changes").alias("_c"))
-            .select(*[F.col(f"_c.img.{c}").alias(c) for c in columns],
-                    F.col("_c.t").alias(CHANGE_TYPE), F.col("_v").alias(COMMIT_VERSION)))
-
-    final = (events.where(F.col("_last") & F.col("_cur").isNotNull())
-             .select(*[F.col(f"_cur.{c}").alias(c) for c in columns]))
-    if state is None:
-        new_state = final
-    else:
-        kept = state.select(*columns).join(newest.select(*keys), keys, "left_anti").select(*columns)
-        new_state = kept.unionByName(final)
-    return new_state, feed, cached
+                     F.array(change(UPDATE_PREIMAGE, "_prev"), change(UPDATE_POSTIMAGE, "_cur"))))
+    emitted = events.where(F.col("_k") != F.lit("S")).select("_key", "_v", F.explode(emitted).alias("_c"))
+    feed = (with_images(emitted.select("_key", "_v", F.col("_c.type").alias(CHANGE_TYPE), F.col("_c.at").alias("_at")))
+            .select(*[F.col(f"_img.{c}").alias(c) for c in columns], CHANGE_TYPE, F.col("_v").alias(COMMIT_VERSION)))
+
+    new_state = (with_images(events.where("_last and _cur is not null").select("_key", F.col("_cur").alias("_at")))
+                 .select(*[F.col(f"_img.{c}").alias(c) for c in columns]))
+    if state is not None:
+        new_state = state.select(*columns).join(touched, keys, "left_anti").select(*columns).unionByName(new_state)
+    return new_state, feed, [images, events]
 
 
 def net_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,9 +3,11 @@ filters and column pruning reaching the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from claimstream.operators import propensity
+from claimstream.operators import cdc, propensity
 from claimstream.plans import bronze, checks, gold, silver
 
 JOBS = {
@@ -65,3 +67,17 @@ def test_recent_products_fold_only_recent_keys(spark, sf0001):
     for job in (gold.claim_clusters, gold.fraud_alerts):
         plan = _plan(job(spark, sf0001))
         assert "GreaterThanOrEqual(captured_at,2026-12-31 23:30:00)" in plan
+
+
+def test_merge_windows_carry_no_images(spark, sf0001):
+    log = bronze.landing_log(spark, sf0001, "claims")
+    state = bronze.full_load_claims(spark, sf0001)
+    for df in (cdc.cdc_merge(state, log, ["id"]), cdc.change_feed(state, log, ["id"])):
+        windows = [line for line in _plan(df).splitlines() if re.search(r"\bWindow \[", line)]
+        assert windows and not any("_img" in line or "description" in line for line in windows)
+
+
+def test_sliding_windows_copy_slots_not_claims(spark, sf0001):
+    plan = gold.catastrophe_windows(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    copied, inputs = plan.split("Expand [")
+    assert "min(opened_at" in inputs and "min(opened_at" not in copied
