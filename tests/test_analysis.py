@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -53,6 +54,29 @@ def test_lifecycle_adds_visits_and_stops_at_the_first_decision(spark):
     assert (row.aberto_seconds, row.em_analise_seconds, row.pericia_seconds) == (7200.0, 1800.0, 7200.0)
 
 
+def test_busy_claim_is_worked_through_slot_by_slot(spark):
+    r = random.Random(6)
+    start, codes = dt.datetime(2026, 12, 1), [*history.STAGES, None]
+    times = sorted(start + dt.timedelta(seconds=r.randrange(400_000)) for _ in range(500))
+    steps = [(at, r.choice(codes)) for at in times[:450]] + [(times[450], "NEGADO")] + [(at, "ABERTO") for at in times[451:]]
+    log = _log(spark, CLAIMS, [dict(op_ts=str(at), status=status) for at, status in steps])
+    expected, named = dict.fromkeys(history.STAGES, 0.0), [step for step in steps[:451] if step[1]]
+    for (at, status), (until, _) in zip(named, named[1:]):
+        expected[status] += (until - at).total_seconds()
+    [row] = history.lifecycle_durations(log).collect()
+    assert tuple(row) == (1, "NEGADO", times[450], *expected.values())
+
+
+def test_cover_is_carried_over_slots(spark):
+    term = dict(start_date="2026-01-01", end_date="2027-12-31")
+    log = _log(spark, POLICIES, [dict(op_ts=_at(h), status=f"S{h}", **term) for h in (3, 4, 15)])
+    opened = [dt.datetime(2026, 12, 1, 0) + dt.timedelta(minutes=10 * i) for i in range(144)]
+    claims = table(spark, "claims", [dict(policy_id=1, opened_at=at) for at in opened])
+    rows = history.cover_at_opening(claims, log, table(spark, "policies", [])).collect()
+    assert {r.opened_at: r.policy_status for r in rows} == {
+        at: "S3" if at.hour < 4 else "S4" if at.hour < 15 else "S15" for at in opened}
+
+
 def test_versions_end_with_deletes_and_skip_repeats(spark):
     log = _log(spark, POLICIES, [
         dict(op_ts=_at(1), status="ativa"), dict(op_ts=_at(2), status="ATIVA"), dict(op_ts=_at(3), op_type="D"),
