@@ -120,14 +120,15 @@ def _longer(data: bytes) -> np.ndarray:
 
 
 def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only: bool = False,
-                  exact: bool = False, sizes: tuple[int, int] | None = None) -> DataFrame:
+                  exact: bool = False, sizes: tuple[int, int] | None = None, bits: int = 0) -> DataFrame:
     """``doc_id`` and ``places`` (32-bit numbers) where another document has the same key.
 
     ``keys_of`` takes the values of a row of ``docs`` after ``doc_id`` and returns keys and their places.  Only keys
     at multiples of ``every`` are indexed: two documents meet where one has the key indexed.  With
     ``earlier_only``, a place counts if the key is indexed in a document with a smaller ``doc_id``.  Unless
     ``exact``, 24 bits of each key are compared within its bucket, so a few places may come in addition.
-    ``sizes`` are the :func:`divisions` of the texts, if known.
+    ``sizes`` are the :func:`divisions` of the texts, if known.  Ids that differ only in their lowest ``bits``
+    are texts of one document.
     """
     buckets, parts = sizes or divisions(docs)
 
@@ -138,7 +139,7 @@ def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only:
             keys = np.concatenate([k for k, _ in found])
             places = np.concatenate([p for _, p in found]).astype(np.int32)
             owners = np.repeat(ids, [len(k) for k, _ in found])
-            shared, needed = _judge(keys, owners, places % every == 0, earlier_only)
+            shared, needed = _judge(keys, owners >> bits, places % every == 0, earlier_only)
             settled = shared & ~needed
             if settled.any():
                 at = int(ids[0] + number) % buckets
@@ -162,7 +163,7 @@ def shared_places(docs: DataFrame, keys_of: Keys, every: int = 1, earlier_only:
         places = join((unpack(x, np.int32) for x in rest["places"]), np.int32)
         read = (lambda data: np.frombuffer(data, np.uint64)) if exact else _longer
         keys = join(map(read, rest["keys"]), np.uint64 if exact else np.uint32)
-        shared, _ = _judge(keys, owners, places % every == 0, earlier_only)
+        shared, _ = _judge(keys, owners >> bits, places % every == 0, earlier_only)
         return in_parts(join((owners[shared], *(unpack(x, np.int64) for x in known["docs"])), np.int64),
                            join((places[shared], *(unpack(x, np.int32) for x in known["places"])), np.int32), parts)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimstream.llm import tables
 from claimstream.llm.anchors import divisions, rolling, shared_places
+from claimstream.llm.text_ids import single_texts, with_own_ids
 
 LENGTH = 13
 
@@ -47,7 +48,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty texts have no words.  Rows without ``doc_id`` are left out; of rows that
     repeat one, none counts as earlier than another.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", "text")  # both joins then share one shuffle
+    texts, bits, ids = single_texts(docs)
     block = (length + 1) // 2
 
     def blocks(text):
@@ -62,8 +63,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return keys[near], near
 
     sizes = divisions(texts)
-    anchors = shared_places(texts, blocks, every=block, sizes=sizes)
-    repeats = shared_places(joined(texts, anchors, "inner"), windows, earlier_only=True, exact=True, sizes=sizes)
+    anchors = shared_places(texts, blocks, every=block, sizes=sizes, bits=bits)
+    repeats = shared_places(joined(texts, anchors, "inner"), windows, earlier_only=True, exact=True, sizes=sizes,
+                            bits=bits)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -76,8 +78,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((doc, len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass")))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined(texts, repeats, "left").mapInPandas(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    found = joined(texts, repeats, "left").mapInPandas(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    return with_own_ids(found, ids)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from claimstream.llm.anchors import (IN_PARTS, divisions, gathered, in_parts, mi
                                        slices, unpack)
 from claimstream.llm.repeated_passages import joined
 from claimstream.llm.suffix_array import suffix_arrays
+from claimstream.llm.text_ids import single_texts, with_own_ids
 
 LENGTH, ANCHOR = 50, 24
 #: Symbols of the texts whose suffixes are sorted at once.
@@ -199,10 +200,10 @@ def _settled(bucket: int, ids: np.ndarray, begins: np.ndarray, ends: np.ndarray)
 
 
 def _packed(bucket: np.ndarray, buckets: int, keys: np.ndarray, ids: np.ndarray, begins: np.ndarray,
-            offsets: np.ndarray, strings: list[bytes]) -> Iterator[pd.DataFrame]:
+            offsets: np.ndarray, strings: list[bytes], bits: int) -> Iterator[pd.DataFrame]:
     """A row for each bucket with its strings; of equal strings only the first document's travels."""
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-    later = _has_earlier(strings, ids)
+    later = _has_earlier(strings, ids >> bits)
     if later.any():
         yield _settled(int(ids[0]) % buckets, ids[later], begins[later], (begins + sizes)[later])
     bucket = np.where(later, -1, bucket.astype(np.int32))
@@ -216,10 +217,11 @@ def _packed(bucket: np.ndarray, buckets: int, keys: np.ndarray, ids: np.ndarray,
                             "strings": [b"".join([strings[i] for i in at])]})
 
 
-def to_buckets(some: pd.DataFrame, buckets: int, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+def to_buckets(some: pd.DataFrame, buckets: int, frequent: np.ndarray, bits: int = 0) -> Iterator[pd.DataFrame]:
     """The strings around the anchors at ``places``, packed by the bucket where equal ones meet.
 
     That is the anchor's bucket, or around a ``frequent`` anchor the one of each 50-byte string.
+    Ids that differ only in their lowest ``bits`` are texts of one document.
     """
     keys, ids, rows, begins, offsets, strings = [], [], [], [], [], []
     for row, (doc, text, places) in enumerate(zip(some["doc_id"], some["text"], some["places"])):
@@ -237,13 +239,13 @@ def to_buckets(some: pd.DataFrame, buckets: int, frequent: np.ndarray) -> Iterat
     rare = np.flatnonzero(~busy)
     if len(rare):
         yield from _packed(keys[rare] % np.uint64(buckets), buckets, keys[rare], ids[rare], begins[rare],
-                           offsets[rare], [strings[i] for i in rare.tolist()])
+                           offsets[rare], [strings[i] for i in rare.tolist()], bits)
     busy = np.flatnonzero(busy)
     if not len(busy):
         return
     # what an earlier document has as a whole needs no cutting
     around = [strings[i] for i in busy.tolist()]
-    later = _has_earlier(around, ids[busy])
+    later = _has_earlier(around, ids[busy] >> bits)
     if later.any():
         at = busy[later]
         ends = begins[at] + np.fromiter((len(strings[i]) for i in at.tolist()), np.int64, len(at))
@@ -262,7 +264,7 @@ def to_buckets(some: pd.DataFrame, buckets: int, frequent: np.ndarray) -> Iterat
         single = [strings[i][k:k + LENGTH] for i, k in zip(which.tolist(), step.tolist())]
         goes_to = np.fromiter(map(xxhash.xxh64_intdigest, single), np.uint64, len(single)) % np.uint64(buckets)
         yield from _packed(goes_to, buckets, keys[which], ids[which], begins[which] + step,
-                           np.full(len(which), WHOLE), single)
+                           np.full(len(which), WHOLE), single, bits)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -273,13 +275,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``n_spans`` counts the maximal runs removed.  A null text counts as empty.
     Rows without ``doc_id`` are left out; of rows that repeat one, none counts as earlier than another.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", "text")  # both joins then share one shuffle
+    texts, bits, ids = single_texts(docs)
     buckets, parts = sizes = divisions(texts)
     frequent = frequent_anchors(texts)
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in slices(frames):
-            yield from to_buckets(some, buckets, frequent)
+            yield from to_buckets(some, buckets, frequent, bits)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         known = group[group["keys"].str.len() == 0]
@@ -296,14 +298,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         which = np.array([number.setdefault((cores.setdefault(data[c:d], len(cores)), data[a:b]), len(number))
                           for a, b, c, d in zip(*((text + x).tolist() for x in (begin, end, core, core + width)))], np.int64)
         owners = np.full(len(number), np.iinfo(np.int64).max)
-        np.minimum.at(owners, which, docs_)
+        np.minimum.at(owners, which, docs_ >> bits)
         first = first_owners(np.fromiter((core for core, _ in number), np.int64, len(number)),
                              [string for _, string in number], owners)
         sizes = np.fromiter(map(len, first), np.int64, len(first))
         offsets = np.cumsum(sizes) - sizes
         many = sizes[which]
         step = np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
-        found = np.concatenate([np.zeros(0, np.int64), *first])[np.repeat(offsets[which], many) + step] < np.repeat(docs_, many)
+        found = np.concatenate([np.zeros(0, np.int64), *first])[np.repeat(offsets[which], many) + step] < np.repeat(docs_ >> bits, many)
         # neighbouring repeats of one string become one range
         opens = found & ~(np.concatenate(([False], found[:-1])) & (step > 0))
         closes = found & ~np.concatenate((found[1:] & (step[1:] > 0), [False]))[:len(found)]
@@ -330,12 +332,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc, len(data), len(data) - len(kept), spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    near = joined(texts, shared_places(texts, anchors, sizes=sizes), "inner")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    near = joined(texts, shared_places(texts, anchors, sizes=sizes, bits=bits), "inner")
     found = near.mapInPandas(send, _STRINGS).groupBy("bucket").applyInPandas(meet, IN_PARTS)
     repeats = gathered(found, kind, np.int64)
-    return joined(texts, repeats, "left").mapInPandas(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_own_ids(joined(texts, repeats, "left").mapInPandas(
+        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"), ids)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,15 +40,16 @@ def nothing(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def covered_by_earlier(items: list, length: int) -> list[list[bool]]:
-    first: dict = {}
-    for i, seq in enumerate(items):
+def covered_by_earlier(items: list, length: int, ids: list | None = None) -> list[list[bool]]:
+    first, ids = {}, ids or list(range(len(items)))
+    for i, seq in zip(ids, items):
         for k in range(len(seq) - length + 1):
-            first.setdefault(tuple(seq[k:k + length]), i)
+            window = tuple(seq[k:k + length])
+            first[window] = min(i, first.get(window, i))
     gone = [[False] * len(seq) for seq in items]
-    for i, seq in enumerate(items):
+    for i, (own, seq) in enumerate(zip(ids, items)):
         for k in range(len(seq) - length + 1):
-            if first[tuple(seq[k:k + length])] < i:
+            if first[tuple(seq[k:k + length])] < own:
                 gone[i][k:k + length] = [True] * length
     return gone
 
@@ -103,6 +104,21 @@ def test_repeated_passages_go(docs, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_texts_that_share_an_id_keep_their_own_repeats(spark, id_type):
+    texts = [t or "" for t in invented_texts()]
+    ids = [i // 3 for i in range(len(texts))]  # three texts to an id, and one row twice
+    own = str if id_type == "string" else int
+    docs = spark.createDataFrame([(own(i), t) for i, t in zip([*ids, ids[8]], [*texts, texts[8]])],
+                                 f"doc_id {id_type}, text string")
+    for module, items, name in [(repeated_strings, [t.encode() for t in texts], "n_bytes"),
+                                (repeated_passages, [t.split() for t in texts], "n_words")]:
+        gone = covered_by_earlier(items, 50 if name == "n_bytes" else 13, [own(i) for i in ids])
+        expected = [(own(i), len(x), sum(g)) for i, x, g in zip(ids, items, gone)]
+        rows = module.without_repeats(docs).select("doc_id", name, "n_removed").collect()
+        assert sorted(map(tuple, rows)) == sorted([*expected, expected[8]])
+
+
 def test_near_duplicates_are_all_linked(spark, nothing):
     r = random.Random(5)
     centres = [r.getrandbits(64) for _ in range(6)]
