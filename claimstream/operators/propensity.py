@@ -112,5 +112,9 @@ def denial_propensity(claims: DataFrame, policies: DataFrame, signals: DataFrame
 def denial_propensity_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Denial propensity of open claims, learned from the silver tables of a landing folder."""
     from claimstream.plans.silver import full_load
-    return denial_propensity(full_load(spark, landing_dir, "claims"), full_load(spark, landing_dir, "policies"),
-                             full_load(spark, landing_dir, "fraud_signals"))
+    return denial_propensity(
+        full_load(spark, landing_dir, "claims", ["claim_id", "policy_id", "opened_at", "claim_type", "channel", "status",
+                                                 "estimated_amount"]),
+        full_load(spark, landing_dir, "policies", ["policy_id", "insurance_type", "start_date", "end_date",
+                                                   "coverage_amount", "status", "risk_score"]),
+        full_load(spark, landing_dir, "fraud_signals", ["claim_id", "fraud_score"]))

@@ -10,10 +10,6 @@ from claimstream.operators import operations, validation
 from claimstream.plans import bronze, silver
 
 
-def _silver(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    return silver.full_load(spark, landing_dir, name)
-
-
 def table_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return operations.row_counts({n: silver.full_load(spark, landing_dir, n, [t.silver_key]) for n, t in TABLES.items()})
 
@@ -35,4 +31,8 @@ def capture_throughput(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return validation.orphan_references({n: _silver(spark, landing_dir, n) for n in TABLES})
+    needed = {name: [t.silver_key] for name, t in TABLES.items()}
+    for child, column, _, _ in validation.relations():
+        if column not in needed[child]:
+            needed[child].append(column)
+    return validation.orphan_references({n: silver.full_load(spark, landing_dir, n, c) for n, c in needed.items()})

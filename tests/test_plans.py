@@ -52,6 +52,13 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert scans and all("current_ts" not in line for line in scans)
 
 
+def test_free_text_is_not_folded_where_unused(spark, sf0001):
+    for job in (gold.inspector_workload, gold.payment_reconciliation, checks.orphan_references,
+                propensity.denial_propensity_job):
+        scans = [line for line in _plan(job(spark, sf0001)).splitlines() if "FileScan parquet" in line]
+        assert not any(re.search(r"[\[,](description|address|report|name)#", line) for line in scans), job
+
+
 def test_time_filter_reaches_the_scan(spark, sf0001):
     df = bronze.landing_log(spark, sf0001, "claims").where("op_type = 'D'")
     plan = df._jdf.queryExecution().executedPlan().toString()
