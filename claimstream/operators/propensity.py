@@ -88,7 +88,11 @@ def pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 
 def fit(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return pipeline(reg_param).fit(labelled(features))
+    decided = labelled(features).persist()
+    try:
+        return pipeline(reg_param).fit(decided)
+    finally:
+        decided.unpersist()
 
 
 def denial_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def denial_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
 def denial_propensity(claims: DataFrame, policies: DataFrame, signals: DataFrame) -> DataFrame:
     """Open claims (open, in review or in inspection) with their learned
     probability of denial, most likely first."""
-    features = claim_features(claims, policies, signals).persist()
+    features = claim_features(claims, policies, signals)
     model = fit(features)
     open_claims = features.where(F.trim(F.col("status")).isin(*OPEN))
     out = (denial_probability(model, open_claims)

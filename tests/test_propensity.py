@@ -36,3 +36,9 @@ def test_scores_every_open_claim_once(spark, sf0001):
     assert probs == sorted(probs, reverse=True)
     statuses = {r.claim_status.strip() for r in rows}
     assert statuses <= set(propensity.OPEN)
+
+
+def test_nothing_stays_cached(spark, sf0001):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert propensity.denial_propensity_job(spark, sf0001).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
