@@ -11,7 +11,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from claimstream.llm import tables
 from claimstream.llm.tagger import KINDS, WINDOW, Tagger, classes, trained
@@ -172,7 +172,9 @@ def document_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every whole text of ``documents``: counts and digest of the pattern
     spans, and all spans."""
     found = with_spans(tables.read(spark, folder, "documents").select("doc_id", "text"))
-    each = F.split("base_spans", ",")
-    counts = [F.size(F.filter(each, lambda s, kind=kind: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(F.split("base_spans", ","), lambda s: s.startswith(f"{kind}:"))).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")

@@ -1,6 +1,7 @@
 """Corpus jobs over whole small tables, against plain restatements of their rules."""
 
 import random
+from hashlib import sha256
 from urllib.parse import urlsplit
 from zlib import crc32
 
@@ -110,3 +111,13 @@ def test_benchmark_items_agree_with_a_plain_search(spark):
 def test_personal_data_of_an_empty_table(spark):
     nothing = spark.createDataFrame([], DOCS)
     assert personal_data.redacted(nothing).collect() == []
+
+
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # made-up addresses and numbers
+    text = "Write a@example.org or b@example.org from 10.0.0.1, pay by 4111 1111 1111 1111, call +1 (555) 010-9999."
+    _save(spark, scratch, [(1, text, "a"), (2, "é 10.0.0.2 or 10.0.0.300", "b"), (3, None, None)], [], [])
+    rows = {row.doc_id: row for row in personal_data.document_spans(spark, scratch).collect()}
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in rows.items()} == {
+        1: (2, 1, 1, 1), 2: (0, 1, 0, 0), 3: (0, 0, 0, 0)}
+    assert rows[2].base_sha256 == sha256(b"ip:2:10").hexdigest()
