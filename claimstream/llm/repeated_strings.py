@@ -1,9 +1,10 @@
 """Removal of byte strings that an earlier document has too, with suffix arrays.
 
 Two documents share a 50-byte string only if they share its anchor: the part of 24
-bytes with the least hash.  So first the anchors that several documents have are found,
-then the strings around them are brought together by anchor, and a suffix array of each
-anchor's strings puts equal ones side by side.  No suffix array is larger than the distinct text
+bytes with the least hash.  So first the anchors that several documents have are found.
+Hashes tell which text around an anchor is the same in an earlier document; it goes as a whole.
+Of the different texts around one anchor, each is then sent once, and a suffix array
+puts their equal strings side by side.  No suffix array is larger than the distinct text
 around one anchor.
 
 A frequent anchor can have very many different strings around it.  They are told apart
@@ -25,8 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimstream.llm import tables
-from claimstream.llm.anchors import (IN_PARTS, divisions, gathered, in_parts, mix, pack, shared_places,
-                                       slices, unpack)
+from claimstream.llm.anchors import IN_PARTS, divisions, gathered, in_parts, mix, pack, slices, unpack
 from claimstream.llm.repeated_passages import joined
 from claimstream.llm.suffix_array import suffix_arrays
 from claimstream.llm.text_ids import single_texts, with_own_ids
@@ -40,6 +40,7 @@ MANY, MANY_SAMPLED, SAMPLE = 1000, 10, 10_000
 WHOLE = 255
 #: 50-byte strings that are listed at once.
 SINGLE = 500_000
+_ANCHORS = "bucket int, pairs binary, docs binary, places binary"
 _STRINGS = "bucket int, keys binary, docs binary, begins binary, sizes binary, anchors binary, strings binary"
 
 
@@ -93,10 +94,32 @@ def anchors(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def strings_around(text: str | None, hits: np.ndarray):
     """For anchors at the places ``hits``: key, begin and end of the text that holds all strings with that anchor."""
     hashes, least = _least_hashes(_bytes(text))
+    return hashes[hits], *_reach(hashes, least, hits)
+
+
+def _reach(hashes: np.ndarray, least: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     reach = LENGTH - ANCHOR
     padded = np.concatenate((np.zeros(reach, np.uint64), least, np.zeros(reach, np.uint64)))
     own = sliding_window_view(padded, reach + 1)[hits] == hashes[hits][:, None]
-    return hashes[hits], hits - reach + own.argmax(axis=1), hits - own[:, ::-1].argmax(axis=1) + LENGTH
+    return hits - reach + own.argmax(axis=1), hits - own[:, ::-1].argmax(axis=1) + LENGTH
+
+
+def anchors_with_strings(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of all anchors of a text, and a hash of the text that holds all strings with each."""
+    hashes, least = _least_hashes(_bytes(text))
+    if not len(least):
+        return hashes, np.zeros(0, np.int64), hashes
+    edge = np.zeros(LENGTH - ANCHOR, np.uint64)
+    places = np.flatnonzero(_least(np.concatenate((edge, least, edge)), np.maximum) == hashes)
+    begins = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    if len(begins) == len(places):  # no anchor comes twice in a string, so each has its own run of strings
+        ends = np.append(begins[1:], len(least)) - 1 + LENGTH
+    else:
+        begins, ends = _reach(hashes, least, places)
+    around = (ends - begins).astype(np.uint64)
+    for at in (begins, begins + ANCHOR, ends - 2 * ANCHOR, ends - ANCHOR):  # these parts cover it
+        around = mix(around * np.uint64(0x9E3779B97F4A7C15) + hashes[at])
+    return hashes[places], places, around
 
 
 def halves(sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -184,6 +207,72 @@ def frequent_anchors(texts: DataFrame) -> np.ndarray:
     return np.sort(np.array([row.key for row in found.select("key").collect()], np.int64).view(np.uint64))
 
 
+def _compared(pairs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each anchor with the text around it: whether an earlier document has the same, and
+    whether otherwise another document has the anchor in different text.
+
+    The upper half of a pair is the anchor's hash, the lower half that of the text.
+    """
+    order = np.argsort(pairs)
+    pairs, own = pairs[order], owners[order]
+    new = np.concatenate(([True], pairs[1:] != pairs[:-1]))[:len(pairs)]
+    keys = pairs >> np.uint64(32)
+    new_key = np.concatenate(([True], keys[1:] != keys[:-1]))[:len(pairs)]
+    starts, key_starts = np.flatnonzero(new), np.flatnonzero(new_key)
+    same, among = np.zeros(len(pairs), bool), np.zeros(len(pairs), bool)
+    if len(pairs):
+        earlier = own > np.minimum.reduceat(own, starts)[np.cumsum(new) - 1]
+        several = ((np.add.reduceat(new.astype(np.int64), key_starts) > 1)
+                   & (np.minimum.reduceat(own, key_starts) < np.maximum.reduceat(own, key_starts)))
+        same[order] = earlier
+        among[order] = several[np.cumsum(new_key) - 1] & ~earlier
+    return same, among
+
+
+def compared_anchors(texts: DataFrame, sizes: tuple[int, int], bits: int) -> DataFrame:
+    """``doc_id`` and ``places`` of the anchors that other documents have too.
+
+    A place is negative (``~place``) if an earlier document has the same text around the anchor.  It is left out if
+    no document has the anchor in different text.  ``sizes`` are the :func:`divisions` of the texts.
+    """
+    buckets, parts = sizes
+
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, some in enumerate(slices(frames)):
+            ids = some["doc_id"].to_numpy(np.int64)
+            found = [anchors_with_strings(text) for text in some["text"]]
+            owners = np.repeat(ids, [len(keys) for keys, _, _ in found])
+            keys, places, around = (np.concatenate(x) for x in zip(*found))
+            places = places.astype(np.int32)
+            pairs = (keys >> np.uint64(32) << np.uint64(32)) | (around >> np.uint64(32))
+            bucket = (keys % np.uint64(buckets)).astype(np.int32)
+            same, _ = _compared(pairs, owners >> bits)
+            if same.any():
+                yield pd.DataFrame({"bucket": [int(ids[0] + number) % buckets], "pairs": [b""],
+                                    "docs": [pack(owners[same])], "places": [pack(~places[same])]})
+            bucket[same] = -1
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            full = np.flatnonzero(np.diff(edges))
+            cut = [order[edges[b]:edges[b + 1]] for b in full]
+            yield pd.DataFrame({"bucket": full, "pairs": [pairs[i].tobytes() for i in cut],
+                                "docs": [pack(owners[i]) for i in cut], "places": [pack(places[i]) for i in cut]})
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        settled = group["pairs"].str.len() == 0
+        known, rest = group[settled], group[~settled]
+        join = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays])
+        owners = join((unpack(x, np.int64) for x in rest["docs"]), np.int64)
+        places = join((unpack(x, np.int32) for x in rest["places"]), np.int32)
+        same, among = _compared(np.frombuffer(b"".join(rest["pairs"]), np.uint64), owners >> bits)
+        return in_parts(join((owners[same], owners[among], *(unpack(x, np.int64) for x in known["docs"])), np.int64),
+                        join((~places[same], places[among], *(unpack(x, np.int32) for x in known["places"])), np.int32),
+                        parts)
+
+    found = texts.mapInPandas(send, _ANCHORS).groupBy("bucket").applyInPandas(meet, IN_PARTS)
+    return gathered(found, texts.schema["doc_id"].dataType.simpleString(), np.int32)
+
+
 def _has_earlier(strings: list[bytes], owners: np.ndarray) -> np.ndarray:
     """For each string, whether an earlier document has an equal one in the list."""
     first: dict[bytes, int] = {}
@@ -220,20 +309,34 @@ def _packed(bucket: np.ndarray, buckets: int, keys: np.ndarray, ids: np.ndarray,
 def to_buckets(some: pd.DataFrame, buckets: int, frequent: np.ndarray, bits: int = 0) -> Iterator[pd.DataFrame]:
     """The strings around the anchors at ``places``, packed by the bucket where equal ones meet.
 
+    Strings around an anchor at a negative place (``~place``) are known from an earlier document.
+
     That is the anchor's bucket, or around a ``frequent`` anchor the one of each 50-byte string.
     Ids that differ only in their lowest ``bits`` are texts of one document.
     """
-    keys, ids, rows, begins, offsets, strings = [], [], [], [], [], []
+    keys, ids, rows, begins, offsets, strings, known = [], [], [], [], [], [], []
     for row, (doc, text, places) in enumerate(zip(some["doc_id"], some["text"], some["places"])):
-        hits = np.sort(np.frombuffer(b"".join(places), np.int32))
+        hits = np.frombuffer(b"".join(places), np.int32)
+        same = hits < 0
+        hits = np.where(same, ~hits, hits)
+        order = np.argsort(hits)
+        hits, same = hits[order], same[order]
         data = _bytes(text)
         key, begin, end = strings_around(text, hits)
+        if same.any():
+            first, last = begin[same], end[same]
+            opens = np.concatenate(([True], first[1:] > last[:-1]))
+            known.append((np.full(int(opens.sum()), doc), first[opens], last[np.append(opens[1:], True)]))
+            key, begin, end, hits = (x[~same] for x in (key, begin, end, hits))
         keys.append(key)
         ids.append(np.full(len(key), doc))
         rows.append(np.full(len(key), row))
         begins.append(begin)
         offsets.append(hits - begin)
         strings += [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+    if known:
+        docs, firsts, lasts = map(np.concatenate, zip(*known))
+        yield _settled(int(docs[0]) % buckets, docs, firsts, lasts)
     keys, ids, rows, begins, offsets = map(np.concatenate, (keys, ids, rows, begins, offsets))
     busy = np.isin(keys, frequent)
     rare = np.flatnonzero(~busy)
@@ -333,7 +436,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    near = joined(texts, shared_places(texts, anchors, sizes=sizes, bits=bits), "inner")
+    near = joined(texts, compared_anchors(texts, sizes, bits), "inner")
     found = near.mapInPandas(send, _STRINGS).groupBy("bucket").applyInPandas(meet, IN_PARTS)
     repeats = gathered(found, kind, np.int64)
     return with_own_ids(joined(texts, repeats, "left").mapInPandas(

@@ -95,6 +95,20 @@ def test_frequent_anchor_fills_no_bucket(spark, monkeypatch):
         assert rows[i] == bytes(b for b, g in zip(text, gone) if not g)
 
 
+def test_text_that_copies_share_is_sent_once(spark):
+    r = random.Random(9)
+    copy, other = ("".join(r.choices("aeinrstdlo ", k=2000)) for _ in range(2))
+    texts = [copy] * 6 + [other + copy[:1000]]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    found = repeated_strings.compared_anchors(docs, (8, 2), 0).toPandas()
+    some = pd.DataFrame({"doc_id": found["doc_id"], "text": [texts[i] for i in found["doc_id"]],
+                         "places": [[places] for places in found["places"]]})
+    sent = pd.concat(repeated_strings.to_buckets(some, 8, np.zeros(0, np.uint64)))
+    assert sent["strings"].str.len().sum() < 400
+    rows = repeated_strings.without_repeats(docs).orderBy("doc_id").collect()
+    assert [row.n_removed for row in rows] == [0, *[2000] * 5, 1000]
+
+
 def test_repeated_passages_go(docs, nothing):
     words = [(t or "").split() for t in invented_texts()]
     rows = {r.doc_id: r for r in repeated_passages.without_repeats(docs).collect()}
