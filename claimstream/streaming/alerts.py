@@ -41,10 +41,14 @@ def stream_inserts(spark: SparkSession, feed_path: str, max_files_per_trigger: i
 
 
 def append_covered(claims: DataFrame, policies: DataFrame, covered: str, number: int) -> None:
-    """Write valid claims with their cell and policy coverage as the next part of the ``covered`` folder."""
+    """Write valid claims with their cell and policy coverage as the next part of the ``covered`` folder.
+
+    A batch has few claims and there are many policies, so only those that its claims name are joined.
+    """
     target = f"{covered.rstrip('/')}/{BATCH}={number}"
     if not store.is_complete(claims.sparkSession, target):
-        catastrophe.window_inputs(claims, policies).write.mode("overwrite").parquet(target)
+        named = policies.join(claims.select("policy_id"), "policy_id", "left_semi")
+        catastrophe.window_inputs(claims, named).write.mode("overwrite").parquet(target)
 
 
 def cover_inserts(spark: SparkSession, claims: DataFrame, policies: Callable[[], DataFrame], covered: str,

@@ -123,3 +123,15 @@ def test_days_equal_a_plain_replay_with_late_claims_and_changing_policies(spark,
     assert found == expected and len(expected) > 20
     every = _replayed([sum(days, [])], [1000.0])
     assert any(every[key][0] > expected[key][0] for key in expected), "no claim was late"
+
+
+def test_only_policies_that_new_claims_name_are_joined(spark, scratch, monkeypatch):
+    claims = table(spark, "claims", [dict(_claim(10, 5), policy_id=p) for p in (1, 1, 2, 77)])
+    policies = table(spark, "policies", [dict(policy_id=p, coverage_amount=100.0 * p) for p in range(1, 51)])
+    joined, inputs = [], catastrophe.window_inputs
+    monkeypatch.setattr(catastrophe, "window_inputs",
+                        lambda some, named: joined.append(named.count()) or inputs(some, named))
+    alerts.append_covered(claims, policies, scratch, 0)
+    assert joined == [2]
+    covered = spark.read.parquet(f"{scratch}/batch=0")
+    assert sorted(row.coverage_amount for row in covered.collect()) == [0.0, 100.0, 100.0, 200.0]
