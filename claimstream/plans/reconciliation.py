@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstream.catalog import OP_TS, TABLES, table as lookup
-from claimstream.functions.times import parse_timestamp
+from claimstream.catalog import TABLES, table as lookup
+from claimstream.operators import cdc
 from claimstream.operators.validation import reconcile
 from claimstream.plans import bronze, silver
 from claimstream.plans.incremental import commit_day
@@ -31,16 +31,16 @@ def continue_by_streams(spark: SparkSession, landing_dir: str, name: str, work:
     from their checkpoints when the other has landed.
     """
     landed, bronze_path, silver_path = (f"{work}/{kind}_{name}" for kind in ("landing", "bronze", "silver"))
-    at = parse_timestamp(OP_TS)
     start, middle = (F.lit(x).cast("timestamp") for x in (cutover, restart))
     log = bronze.landing_log(spark, landing_dir, name)
-    bronze.write_full_load(spark, landing_dir, name, bronze_path, before=cutover)
+    loaded = bronze.write_full_load(spark, landing_dir, name, bronze_path, before=cutover).latest()
     silver.write_full_load(spark, bronze_path, name, silver_path)
-    for part in (log.where((at >= start) & (at < middle)), log.where((at >= start) & (at >= middle))):
+    for part in (log.where(cdc.committed(start, middle)), log.where(cdc.committed(F.greatest(start, middle)))):
         part.write.mode("append").parquet(landed)
         ingest_changes(spark, landed, name, bronze_path, f"{work}/_checkpoint_bronze_{name}",
                        commit=commit_day()).awaitTermination()
-        propagate_changes(spark, bronze_path, name, silver_path, f"{work}/_checkpoint_silver_{name}").awaitTermination()
+        propagate_changes(spark, bronze_path, name, silver_path, f"{work}/_checkpoint_silver_{name}",
+                          after=loaded).awaitTermination()
     return silver.silver_table(spark, silver_path, lookup(name)).read()
 
 

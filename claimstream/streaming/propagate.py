@@ -30,12 +30,14 @@ def feed_schema(table: Table) -> T.StructType:
         T.StructField(BATCH, T.LongType())])
 
 
-def stream_changes(spark: SparkSession, feed_path: str, table: Table, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's change feed as a stream of new feed files."""
+def stream_changes(spark: SparkSession, feed_path: str, table: Table, max_files_per_trigger: int | None = None,
+                   after: int | None = None) -> DataFrame:
+    """A table's change feed as a stream of new feed files, or only of those that follow batch ``after``."""
     reader = spark.readStream.schema(feed_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(feed_path)
+    feed = reader.parquet(feed_path)
+    return feed if after is None else feed.where(F.col(BATCH) > after)
 
 
 def transform_changes(changes: DataFrame, table: Table,
@@ -75,11 +77,14 @@ def apply_feed_batch(target, table: Table, batch: DataFrame, version: int,
 
 def propagate_changes(spark: SparkSession, bronze_path: str, name: str, target: str, checkpoint: str,
                       clean: Callable[..., DataFrame] = standardize, trigger: str | None = "availableNow",
-                      max_files_per_trigger: int | None = None, reinsert: str = "ignore") -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, reinsert: str = "ignore",
+                      after: int | None = None) -> StreamingQuery:
     """Start keeping one silver table current from its bronze change feed.
 
     A first run over an existing bronze table starts from the feed's first
-    batch, which holds the table's initial rows as inserts.  ``clean`` must
+    batch, which holds the table's initial rows as inserts.  Where the silver
+    table was itself loaded from a bronze version, name that version as
+    ``after``: its rows are then neither read nor merged again.  ``clean`` must
     work row by row, since it only sees changed rows.  The silver table emits
     its own change feed, which downstream streams read.
     """
@@ -87,7 +92,7 @@ def propagate_changes(spark: SparkSession, bronze_path: str, name: str, target:
     t = lookup(name)
     out = silver_table(spark, target, t)
     open_target(spark, out, checkpoint)
-    source = stream_changes(spark, f"{bronze_path.rstrip('/')}/changes", t, max_files_per_trigger)
+    source = stream_changes(spark, f"{bronze_path.rstrip('/')}/changes", t, max_files_per_trigger, after)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_feed_batch(out, t, batch, out.version_for(checkpoint, batch_id), clean, reinsert)

@@ -6,7 +6,7 @@ from claimstream.catalog import TABLES
 from claimstream.operators.validation import reconcile
 from claimstream.plans import analysis_sql, bronze, gold, reconciliation, serving, silver
 from claimstream.sources import store
-from claimstream.streaming import rates
+from claimstream.streaming import propagate, rates
 from tests.compare import assert_same, duck
 
 
@@ -54,6 +54,20 @@ def test_handover_loses_nothing_and_a_planted_loss_shows(spark, sf0001, scratch)
     assert row.missing_keys == 1
 
 
+def test_streams_after_a_first_load_merge_only_later_changes(spark, scratch, monkeypatch):
+    times = ["2026-11-01 10:00:00", "2026-11-14 23:59:59.9", "2026-11-15 00:00:00", "2026-12-07 23:59:59.999999999",
+             "2026-12-08 00:00:00.0"]
+    schema = TABLES["inspections"].landing_schema()
+    rows = [dict(op_type="I", op_ts=at, id=i, captured_at=at, current_ts=at, pos=str(i)) for i, at in enumerate(times)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/cdc_inspections.parquet")
+    merged, apply = [], propagate.apply_feed_batch
+    monkeypatch.setattr(propagate, "apply_feed_batch", lambda target, table, batch, *rest:
+                        merged.append(sorted(r.id for r in batch.collect())) or apply(target, table, batch, *rest))
+    state = reconciliation.continue_by_streams(spark, f"{scratch}/in", "inspections", f"{scratch}/work")
+    assert merged == [[2, 3], [4]]
+    assert sorted(r.inspection_id for r in state.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_capture_report_depends_neither_on_file_order_nor_on_a_restart(spark, sf0001, scratch):
     landed = f"{scratch}/landed"
     logs = {t: bronze.landing_log(spark, sf0001, name).repartition(3).persist() for name, t in TABLES.items()}
