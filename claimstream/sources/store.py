@@ -16,6 +16,7 @@ Layout below a table folder::
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,6 +48,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write a new folder that appears with all of its files at once, so a running stream reads them as one batch."""
+    parent = path.rstrip("/").rpartition("/")[0]
+    fs, unfinished = _fs(df.sparkSession, f"{parent}_unfinished-{uuid.uuid4().hex}")  # where no stream lists files
+    df.write.parquet(unfinished.toString())
+    fs.mkdirs(_fs(df.sparkSession, parent)[1])
+    if not fs.rename(unfinished, _fs(df.sparkSession, path)[1]):
+        raise FileExistsError(f"{path} could not take the place of {unfinished.toString()}")
+
+
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -44,11 +44,12 @@ def append_covered(claims: DataFrame, policies: DataFrame, covered: str, number:
     """Write valid claims with their cell and policy coverage as the next part of the ``covered`` folder.
 
     A batch has few claims and there are many policies, so only those that its claims name are joined.
+    The part appears as a whole: if the detector read it in pieces, the first could make claims of the others late.
     """
     target = f"{covered.rstrip('/')}/{BATCH}={number}"
     if not store.is_complete(claims.sparkSession, target):
         named = policies.join(claims.select("policy_id"), "policy_id", "left_semi")
-        catastrophe.window_inputs(claims, named).write.mode("overwrite").parquet(target)
+        store.write_whole(catastrophe.window_inputs(claims, named), target)
 
 
 def cover_inserts(spark: SparkSession, claims: DataFrame, policies: Callable[[], DataFrame], covered: str,
@@ -128,12 +129,16 @@ def read_current_alerts(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def _keep_current(spark: SparkSession, log_path: str, number: int) -> None:
-    """Put the windows of one logged batch in the place of their older versions."""
+    """Put the windows of one logged batch in the place of their older versions.
+
+    They are joined by sorting: a broadcast takes up to 64 MB of the driver's memory at every batch, for however few.
+    """
     table = current_table(spark, log_path)
     if table.has_version(number):
         return
     flagged = spark.read.schema(table.schema).parquet(f"{log_path.rstrip('/')}/{BATCH}={number}")
-    older = table.read_or_empty(table.latest(before=number)).join(flagged, ["window_start", "geo_cell"], "left_anti")
+    older = table.read_or_empty(table.latest(before=number)).join(flagged.hint("merge"), ["window_start", "geo_cell"],
+                                                                  "left_anti")
     table.write(older.select(*table.schema.names).unionByName(flagged), number)
 
 

@@ -8,10 +8,12 @@ import os
 import random
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimstream.operators import catastrophe, cdc
 from claimstream.plans import alerting
+from claimstream.sources.store import VersionedTable
 from claimstream.streaming import alerts
 from tests.builders import table
 
@@ -135,3 +137,31 @@ def test_only_policies_that_new_claims_name_are_joined(spark, scratch, monkeypat
     assert joined == [2]
     covered = spark.read.parquet(f"{scratch}/batch=0")
     assert sorted(row.coverage_amount for row in covered.collect()) == [0.0, 100.0, 100.0, 200.0]
+
+
+def test_current_alerts_are_updated_without_a_broadcast(spark, scratch, monkeypatch):
+    plans, write = [], VersionedTable.write
+    monkeypatch.setattr(VersionedTable, "write", lambda table, df, number: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(table, df, number))
+    log = os.path.join(scratch, "log")
+    for number, counts in enumerate([{9: 5, 10: 5}, {10: 6, 11: 7}], 1):
+        rows = [dict(window_start=dt.datetime(2026, 12, 1, hour), geo_cell="-23.1:-46.3", claim_count=count)
+                for hour, count in counts.items()]
+        spark.createDataFrame(rows, alerts.log_schema()).drop("batch").write.parquet(f"{log}/batch={number}")
+        alerts._keep_current(spark, log, number)
+    found = {row.window_start.hour: row.claim_count for row in alerts.read_current_alerts(spark, log).collect()}
+    assert found == {9: 5, 10: 6, 11: 7}
+    assert "Join" in plans[1] and "Broadcast" not in plans[1]
+
+
+def test_claims_of_a_batch_appear_all_at_once(spark, scratch, monkeypatch):
+    claims = table(spark, "claims", [_claim(10, minute) for minute in range(8)]).repartition(4)
+    policies = table(spark, "policies", [dict(policy_id=1, coverage_amount=1000.0)])
+    visible, write = [], DataFrameWriter.parquet
+
+    def rows():
+        return spark.read.schema(alerts.covered_schema(spark)).parquet(scratch).count()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: write(*args) or visible.append(rows()))
+    alerts.append_covered(claims, policies, scratch, 1)
+    assert visible == [0] and rows() == 8
